@@ -22,7 +22,8 @@ from retail_marts.functions.columns import (
 from retail_marts.operators.contracts import Contract
 from retail_marts.operators.dedup import latest_per_key
 from retail_marts.operators.nested import ITEM_FIELDS, explode_items
-from retail_marts.plans.staging import Staged, staged
+from retail_marts.plans.sqlref import with_ctes
+from retail_marts.plans.staging import STAGING_SQL, Staged, staged
 from retail_marts.session import job_folder
 from retail_marts.sources.sinks import table_sink
 
@@ -233,3 +234,59 @@ def fct_orders_job(spark: SparkSession, location: str) -> DataFrame:
 def fct_support_tickets_job(spark: SparkSession, location: str) -> DataFrame:
     return publish(core(spark, location).fct_support_tickets(),
                    job_folder(spark, "fct_support_tickets"))
+
+
+# ---------------------------------------------------------------- the same in SQL
+
+CORE_SQL = STAGING_SQL + [
+    ("current_customers", """
+SELECT * EXCLUDE (_rn) FROM (
+  SELECT *, row_number() OVER (PARTITION BY customer_business_key
+                               ORDER BY valid_from DESC NULLS LAST, customer_id DESC) AS _rn
+  FROM stg_customers) WHERE _rn = 1"""),
+    ("int_customers_enriched", """
+SELECT c.customer_id, c.customer_business_key, c.customer_name, c.loyalty_segment,
+       s.loyalty_segment_description, s.unit_threshold, c.region, c.state, c.city,
+       c.district, c.postcode, c.units_purchased
+FROM current_customers c LEFT JOIN stg_loyalty_segments s
+  ON c.loyalty_segment = s.loyalty_segment_id"""),
+    ("int_order_items", """
+SELECT sales_order_id, order_number, customer_id, order_datetime,
+       item.id AS product_id, item.name AS product_name,
+       CAST(item.price AS DOUBLE) AS unit_price, CAST(item.qty AS BIGINT) AS quantity,
+       CAST(item.price AS DOUBLE) * CAST(item.qty AS DOUBLE) AS line_revenue
+FROM (SELECT *, unnest(ordered_products) AS item FROM stg_sales_orders)"""),
+    ("fct_sales", """
+SELECT md5(coalesce(order_number, '_surrogate_key_null_') || '-' ||
+           coalesce(product_id, '_surrogate_key_null_')) AS sales_order_line_id,
+       sales_order_id, order_number, customer_id, product_id, product_name, order_datetime,
+       unit_price, quantity, line_revenue
+FROM int_order_items"""),
+    ("dim_customers", """
+SELECT customer_id, customer_business_key, customer_name, loyalty_segment,
+       loyalty_segment_description, region, state, city, units_purchased, unit_threshold
+FROM int_customers_enriched"""),
+    ("dim_loyalty_segments", """
+SELECT loyalty_segment_id, loyalty_segment_description, unit_threshold
+FROM stg_loyalty_segments"""),
+    ("fct_orders", """
+SELECT order_id, ret_customer_id, order_amount, order_status, cancel_return_reason, created_at,
+       coalesce(lower(order_status) = 'cancelled', false) AS is_cancelled,
+       coalesce(lower(order_status) = 'returned', false) AS is_returned,
+       coalesce(cancel_return_reason IS NOT NULL AND trim(cancel_return_reason, ' ') <> '',
+                false) AS has_cancel_return_reason
+FROM stg_ret_orders"""),
+    ("fct_support_tickets", """
+SELECT ticket_id, ret_customer_id, issue_type, ticket_status, created_at,
+       CASE WHEN lower(ticket_status) IN ('closed', 'resolved') THEN false ELSE true END
+         AS is_open
+FROM stg_ret_tickets"""),
+]
+
+INT_CUSTOMERS_ENRICHED_SQL = with_ctes(CORE_SQL, "SELECT * FROM int_customers_enriched")
+INT_ORDER_ITEMS_SQL = with_ctes(CORE_SQL, "SELECT * FROM int_order_items")
+FCT_SALES_SQL = with_ctes(CORE_SQL, "SELECT * FROM fct_sales")
+DIM_CUSTOMERS_SQL = with_ctes(CORE_SQL, "SELECT * FROM dim_customers")
+DIM_LOYALTY_SEGMENTS_SQL = with_ctes(CORE_SQL, "SELECT * FROM dim_loyalty_segments")
+FCT_ORDERS_SQL = with_ctes(CORE_SQL, "SELECT * FROM fct_orders")
+FCT_SUPPORT_TICKETS_SQL = with_ctes(CORE_SQL, "SELECT * FROM fct_support_tickets")

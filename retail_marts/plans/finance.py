@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from retail_marts.functions.columns import conditional_sum, date_bucket, safe_ratio
-from retail_marts.plans.core import core
+from retail_marts.plans.core import CORE_SQL, core
+from retail_marts.plans.sqlref import with_ctes
 
 DAILY_REVENUE_COLUMNS = ("order_date", "order_count", "total_units", "total_revenue",
                          "avg_order_value")
@@ -118,3 +119,49 @@ def b2b_account_summary_job(spark: SparkSession, location: str) -> DataFrame:
 
 def open_tickets_by_issue_type_job(spark: SparkSession, location: str) -> DataFrame:
     return open_tickets_by_issue_type(core(spark, location).fct_support_tickets())
+
+
+# ---------------------------------------------------------------- the same in SQL
+
+
+DAILY_REVENUE_SQL_CTE = ("daily_revenue", """
+SELECT CAST(order_datetime AS DATE) AS order_date,
+       count(DISTINCT order_number) AS order_count,
+       CAST(sum(quantity) AS BIGINT) AS total_units, sum(line_revenue) AS total_revenue,
+       sum(line_revenue) / nullif(count(DISTINCT order_number), 0) AS avg_order_value
+FROM fct_sales GROUP BY 1""")
+
+DAILY_REVENUE_SQL = with_ctes(CORE_SQL + [DAILY_REVENUE_SQL_CTE], "SELECT * FROM daily_revenue")
+
+B2B_ORDERS_SQL = with_ctes(CORE_SQL, """
+SELECT CAST(created_at AS DATE) AS order_date, order_status, count(*) AS order_count,
+       CAST(sum(order_amount) AS DECIMAL(28,2)) AS gross_amount,
+       CAST(sum(CASE WHEN NOT (is_cancelled OR is_returned) THEN order_amount ELSE 0 END)
+            AS DECIMAL(28,2)) AS net_booked_amount,
+       count(*) FILTER (WHERE is_cancelled) AS cancelled_orders,
+       count(*) FILTER (WHERE is_returned) AS returned_orders
+FROM fct_orders GROUP BY 1, 2""")
+
+B2B_ACCOUNT_SUMMARY_SQL = with_ctes(CORE_SQL + [
+    ("o", """
+SELECT ret_customer_id, count(*) AS order_count, sum(order_amount) AS gross_amount,
+       sum(CASE WHEN NOT (is_cancelled OR is_returned) THEN order_amount
+                WHEN order_amount IS NOT NULL THEN 0 END) AS net_booked_amount,
+       max(created_at) AS last_order_at
+FROM fct_orders GROUP BY 1"""),
+    ("t", """
+SELECT ret_customer_id, count(*) AS ticket_count,
+       count(*) FILTER (WHERE is_open) AS open_ticket_count
+FROM fct_support_tickets GROUP BY 1"""),
+], """
+SELECT a.ret_customer_id, a.company_name, CAST(coalesce(o.order_count, 0) AS BIGINT) AS order_count,
+       CAST(o.gross_amount AS DECIMAL(28,2)) AS gross_amount,
+       CAST(o.net_booked_amount AS DECIMAL(28,2)) AS net_booked_amount, o.last_order_at,
+       CAST(coalesce(t.ticket_count, 0) AS BIGINT) AS ticket_count,
+       CAST(coalesce(t.open_ticket_count, 0) AS BIGINT) AS open_ticket_count
+FROM stg_ret_customers a LEFT JOIN o USING (ret_customer_id) LEFT JOIN t USING (ret_customer_id)""")
+
+OPEN_TICKETS_BY_ISSUE_TYPE_SQL = with_ctes(CORE_SQL, """
+SELECT issue_type, count(*) AS total_tickets, count(*) FILTER (WHERE is_open) AS open_tickets,
+       CAST(count(*) FILTER (WHERE is_open) AS DOUBLE) / count(*) AS open_share
+FROM fct_support_tickets GROUP BY 1""")

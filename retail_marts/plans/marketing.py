@@ -18,7 +18,8 @@ from pyspark.sql import functions as F
 
 from retail_marts.functions.columns import safe_ratio
 from retail_marts.operators.ranking import count_below
-from retail_marts.plans.core import core
+from retail_marts.plans.core import CORE_SQL, core
+from retail_marts.plans.sqlref import with_ctes
 
 RFM_AS_OF = dt.datetime(2026, 1, 2)
 
@@ -186,3 +187,85 @@ def loyalty_cohort_revenue_job(spark: SparkSession, location: str) -> DataFrame:
 def segment_lookup_misses_job(spark: SparkSession, location: str) -> DataFrame:
     c = core(spark, location)
     return segment_lookup_misses(c.stg.customers(), c.stg.loyalty_segments())
+
+
+# ---------------------------------------------------------------- the same in SQL
+
+
+CUSTOMER_LOYALTY_SQL = with_ctes(CORE_SQL, """
+SELECT c.loyalty_segment, c.loyalty_segment_description, c.region,
+       count(DISTINCT s.customer_id) AS customer_count,
+       count(DISTINCT s.order_number) AS order_count,
+       CAST(sum(s.quantity) AS BIGINT) AS total_units, sum(s.line_revenue) AS total_revenue,
+       sum(s.line_revenue) / nullif(count(DISTINCT s.order_number), 0) AS avg_basket_value
+FROM fct_sales s JOIN dim_customers c ON s.customer_id = c.customer_business_key
+GROUP BY 1, 2, 3""")
+
+SEGMENT_REGION_ROLLUP_SQL = with_ctes(CORE_SQL, """
+SELECT c.region, count(DISTINCT s.customer_id) AS active_customers,
+       count(DISTINCT c.loyalty_segment) AS distinct_segments,
+       sum(s.line_revenue) AS total_revenue,
+       count(DISTINCT CASE WHEN c.units_purchased >= g.unit_threshold THEN s.customer_id END)
+         AS customers_meeting_threshold
+FROM fct_sales s JOIN dim_customers c ON s.customer_id = c.customer_business_key
+LEFT JOIN dim_loyalty_segments g ON c.loyalty_segment = g.loyalty_segment_id
+GROUP BY 1""")
+
+CUSTOMER_REVENUE_SQL = with_ctes(CORE_SQL, """
+SELECT customer_id, count(DISTINCT order_number) AS order_count,
+       CAST(sum(quantity) AS BIGINT) AS total_units, sum(line_revenue) AS total_revenue,
+       min(order_datetime) AS first_order_at, max(order_datetime) AS last_order_at
+FROM fct_sales WHERE customer_id IS NOT NULL GROUP BY 1""")
+
+CUSTOMER_RFM_SQL = with_ctes(CORE_SQL + [
+    ("keys", "SELECT DISTINCT customer_business_key FROM dim_customers"),
+    ("per", """
+SELECT customer_id, max(order_datetime) AS last_at, count(DISTINCT order_number) AS freq,
+       sum(line_revenue) AS money
+FROM fct_sales WHERE order_datetime < TIMESTAMP '2026-01-02 00:00:00' GROUP BY 1"""),
+    ("base", """
+SELECT k.customer_business_key,
+       CAST(date_diff('day', CAST(p.last_at AS DATE), DATE '2026-01-02') AS INTEGER)
+         AS recency_days,
+       CAST(coalesce(p.freq, 0) AS BIGINT) AS frequency, p.money AS monetary
+FROM keys k LEFT JOIN per p ON k.customer_business_key = p.customer_id"""),
+    ("ranked", """
+SELECT *, count(*) OVER () AS n,
+       rank() OVER (ORDER BY recency_days DESC NULLS FIRST) - 1 AS br,
+       rank() OVER (ORDER BY frequency ASC) - 1 AS bf,
+       rank() OVER (ORDER BY monetary ASC NULLS FIRST) - 1 AS bm
+FROM base"""),
+    ("scored", """
+SELECT customer_business_key, recency_days, frequency, monetary,
+       CASE WHEN recency_days IS NULL THEN 1 ELSE CAST(1 + floor(5 * br / n) AS INTEGER) END
+         AS r_score,
+       CAST(1 + floor(5 * bf / n) AS INTEGER) AS f_score,
+       CASE WHEN monetary IS NULL THEN 1 ELSE CAST(1 + floor(5 * bm / n) AS INTEGER) END
+         AS m_score
+FROM ranked"""),
+], "SELECT *, r_score * 100 + f_score * 10 + m_score AS rfm_score FROM scored")
+
+LOYALTY_COHORT_REVENUE_SQL = with_ctes(CORE_SQL + [
+    ("lines", """
+SELECT s.customer_id, CAST(date_trunc('month', s.order_datetime) AS DATE) AS month,
+       s.line_revenue
+FROM fct_sales s
+WHERE s.order_datetime IS NOT NULL
+  AND s.customer_id IN (SELECT customer_business_key FROM dim_customers)"""),
+    ("firsts", "SELECT customer_id, min(month) AS cohort_month FROM lines GROUP BY 1"),
+    ("grid", """
+SELECT cohort_month, CAST(o AS INTEGER) AS month_offset, count(*) AS cohort_customers
+FROM firsts, range(0, 7) t(o) GROUP BY 1, 2"""),
+], """
+SELECT g.cohort_month, g.month_offset, CAST(g.cohort_customers AS BIGINT) AS cohort_customers,
+       coalesce((SELECT sum(l.line_revenue) FROM lines l JOIN firsts f USING (customer_id)
+                 WHERE f.cohort_month = g.cohort_month
+                   AND l.month <= g.cohort_month + to_months(g.month_offset)), 0.0)
+         AS cumulative_revenue
+FROM grid g""")
+
+SEGMENT_LOOKUP_MISSES_SQL = with_ctes(CORE_SQL, """
+SELECT loyalty_segment, count(*) AS customers FROM current_customers c
+WHERE NOT EXISTS (SELECT 1 FROM stg_loyalty_segments s
+                  WHERE s.loyalty_segment_id = c.loyalty_segment)
+GROUP BY 1""")

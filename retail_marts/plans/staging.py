@@ -11,6 +11,7 @@ from pyspark.sql import types as T
 from retail_marts.functions.timestamps import normalize_timestamp_of
 from retail_marts.operators.cleaning import cast_rename, drop_soft_deleted
 from retail_marts.operators.nested import ITEM_SCHEMA
+from retail_marts.plans.sqlref import with_ctes
 from retail_marts.sources.raw import RawTables
 from retail_marts.sources.sinks import view_sink
 
@@ -180,3 +181,62 @@ def stg_ret_tickets_job(spark: SparkSession, location: str) -> DataFrame:
 
 def stg_sales_orders_job(spark: SparkSession, location: str) -> DataFrame:
     return view_sink(staged(spark, location).sales_orders(), "stg_sales_orders")
+
+
+# ---------------------------------------------------------------- the same in SQL
+# Staging as SQL common table expressions over the raw tables (DuckDB dialect,
+# session time zone UTC).
+
+_LIVE = "_fivetran_deleted IS DISTINCT FROM true"
+_ISO = r"\d{4}-\d{2}-\d{2}([ T]\d{2}:\d{2}:\d{2}(\.\d+)?([+-]\d{2}:\d{2})?)?"
+
+#: SQL form of normalize_timestamp for a text column ``s``.
+NORMALIZE_TIMESTAMP_SQL = (
+    "CASE WHEN regexp_full_match({s}, '" + _ISO + "') "
+    "THEN CAST(try_cast({s} AS TIMESTAMPTZ) AS TIMESTAMP) "
+    "WHEN regexp_full_match({s}, '\\d+') "
+    "THEN make_timestamp(try_cast({s} AS BIGINT) * CAST(1000000 AS BIGINT)) END")
+
+STAGING_SQL = [
+    ("stg_customers", f"""
+SELECT CAST(id AS BIGINT) AS customer_id, customer_id AS customer_business_key, customer_name,
+       loyalty_segment, street, number AS street_number, unit, city, district, region, state,
+       postcode, lat AS latitude, lon AS longitude, ship_to_address, tax_code, tax_id,
+       units_purchased, CAST(valid_from AS TIMESTAMP) AS valid_from,
+       CAST(valid_to AS TIMESTAMP) AS valid_to,
+       CAST(_fivetran_synced AS TIMESTAMP) AS _fivetran_synced
+FROM customers WHERE {_LIVE}"""),
+    ("stg_loyalty_segments", f"""
+SELECT loyalty_segment_id, loyalty_segment_description, unit_threshold,
+       CAST(valid_from AS TIMESTAMP) AS valid_from, CAST(valid_to AS TIMESTAMP) AS valid_to,
+       CAST(_fivetran_synced AS TIMESTAMP) AS _fivetran_synced
+FROM loyalty_segments WHERE {_LIVE}"""),
+    ("stg_ret_customers", f"""
+SELECT id AS ret_customer_id, name AS contact_name, company_name, email, region,
+       customer_start_date, CAST(_fivetran_synced AS TIMESTAMP) AS _fivetran_synced
+FROM ret_customers WHERE {_LIVE}"""),
+    ("stg_ret_orders", f"""
+SELECT id AS order_id, order_user_id AS ret_customer_id,
+       CAST(amount AS DECIMAL(18,2)) AS order_amount, status AS order_status,
+       cancel_return_reason, CAST(created_at AS TIMESTAMP) AS created_at,
+       CAST(_fivetran_synced AS TIMESTAMP) AS _fivetran_synced
+FROM ret_orders WHERE {_LIVE}"""),
+    ("stg_ret_tickets", f"""
+SELECT id AS ticket_id, ticket_user_id AS ret_customer_id, issue_type, status AS ticket_status,
+       CAST(created_at AS TIMESTAMP) AS created_at,
+       CAST(_fivetran_synced AS TIMESTAMP) AS _fivetran_synced
+FROM ret_tickets WHERE {_LIVE}"""),
+    ("stg_sales_orders", f"""
+SELECT id AS sales_order_id, order_number,
+       {NORMALIZE_TIMESTAMP_SQL.replace("{s}", "order_datetime")} AS order_datetime,
+       customer_id, customer_name, number_of_line_items, ordered_products, clicked_items,
+       promo_info, CAST(_fivetran_synced AS TIMESTAMP) AS _fivetran_synced
+FROM sales_orders WHERE {_LIVE}"""),
+]
+
+STG_CUSTOMERS_SQL = with_ctes(STAGING_SQL, "SELECT * FROM stg_customers")
+STG_LOYALTY_SEGMENTS_SQL = with_ctes(STAGING_SQL, "SELECT * FROM stg_loyalty_segments")
+STG_RET_CUSTOMERS_SQL = with_ctes(STAGING_SQL, "SELECT * FROM stg_ret_customers")
+STG_RET_ORDERS_SQL = with_ctes(STAGING_SQL, "SELECT * FROM stg_ret_orders")
+STG_RET_TICKETS_SQL = with_ctes(STAGING_SQL, "SELECT * FROM stg_ret_tickets")
+STG_SALES_ORDERS_SQL = with_ctes(STAGING_SQL, "SELECT * FROM stg_sales_orders")
