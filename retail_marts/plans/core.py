@@ -116,23 +116,25 @@ def int_customers_enriched(stg_customers: DataFrame, stg_segments: DataFrame) ->
         "district", "postcode", "units_purchased")
 
 
-def int_order_items(stg_sales: DataFrame) -> DataFrame:
-    """One row per payload element with ``line_revenue`` (see ``explode_items``)."""
+def int_order_items(stg_sales: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
+    """One row per payload element with ``line_revenue`` (see ``explode_items``);
+    ``extra`` order columns are carried along."""
     items = explode_items(stg_sales, "ordered_products", ITEM_FIELDS,
                           keep=["sales_order_id", "order_number", "customer_id",
-                                "order_datetime"])
+                                "order_datetime", *extra])
     return items.withColumn("line_revenue", line_revenue("unit_price", "quantity"))
 
 
-def sales_lines(items: DataFrame) -> DataFrame:
-    """Order lines in the shape of the sales fact, keyed by order number and product."""
+def sales_lines(items: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
+    """Order lines in the shape of the sales fact, keyed by order number and product;
+    ``extra`` columns of ``items`` are carried after the fact's columns."""
     return items.select(
         surrogate_key("order_number", "product_id").alias("sales_order_line_id"),
         F.col("sales_order_id").cast("bigint"), F.col("order_number").cast("string"),
         F.col("customer_id").cast("string"), F.col("product_id").cast("string"),
         F.col("product_name").cast("string"), F.col("order_datetime").cast("timestamp"),
         F.col("unit_price").cast("double"), F.col("quantity").cast("bigint"),
-        F.col("line_revenue").cast("double"))
+        F.col("line_revenue").cast("double"), *extra)
 
 
 def dim_customers(enriched: DataFrame) -> DataFrame:
