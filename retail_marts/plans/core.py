@@ -21,7 +21,7 @@ from retail_marts.functions.columns import (
 )
 from retail_marts.operators.contracts import Contract
 from retail_marts.operators.dedup import latest_per_key
-from retail_marts.operators.nested import ITEM_FIELDS, explode_items
+from retail_marts.operators.nested import ITEM_FIELDS, explode_items, explode_json_items
 from retail_marts.plans.sqlref import with_ctes
 from retail_marts.plans.staging import STAGING_SQL, Staged, staged
 from retail_marts.session import job_folder
@@ -125,6 +125,16 @@ def int_order_items(stg_sales: DataFrame, extra: tuple[str, ...] = ()) -> DataFr
     return items.withColumn("line_revenue", line_revenue("unit_price", "quantity"))
 
 
+def int_order_items_from_json(stg_sales_json: DataFrame) -> DataFrame:
+    """Same as :func:`int_order_items` when ``ordered_products`` arrives as JSON
+    text: fields are parsed as text and cast afterwards; NULL, empty or
+    unparseable text gives no rows."""
+    items = explode_json_items(stg_sales_json, "ordered_products", ITEM_FIELDS,
+                               keep=["sales_order_id", "order_number", "customer_id",
+                                     "order_datetime"])
+    return items.withColumn("line_revenue", line_revenue("unit_price", "quantity"))
+
+
 def sales_lines(items: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
     """Order lines in the shape of the sales fact, keyed by order number and product;
     ``extra`` columns of ``items`` are carried after the fact's columns."""

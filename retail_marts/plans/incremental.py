@@ -141,6 +141,33 @@ def merge_runs(store: PartitionedFactStore, raw_sales: DataFrame, last_run: dt.d
     return MergeResult(last_run, merged, touched_dates, touched)
 
 
+def promo_code(promo_info: str = "promo_info"):
+    """Top-level ``code`` of the promotion JSON text; NULL when the text is NULL,
+    malformed or has no code."""
+    return F.get_json_object(F.col(promo_info), "$.code")
+
+
+def merge_with_new_columns(target: DataFrame, batch: DataFrame, contract=FCT_SALES,
+                           key: str = KEY) -> tuple[DataFrame, object]:
+    """Upsert ``batch`` into ``target`` on ``key`` when the batch carries columns
+    the target lacks.
+
+    The contract is extended first (new columns appended with the batch's
+    types), the batch is checked against it, then target rows whose key occurs
+    in the batch are replaced and all batch rows inserted; every existing
+    column is kept and old rows hold NULL in the new ones. Returns the merged
+    rows (checked against the extended contract) and that contract.
+    """
+    from retail_marts.operators.merge import merge_upsert
+    extended = contract
+    for field in batch.schema.fields:
+        if extended.type_of(field.name) is None:
+            extended = extended.with_column(field.name, field.dataType.simpleString())
+    batch = enforce_contract(batch, extended)
+    merged = merge_upsert(target, batch, [key], new_columns="append")
+    return enforce_contract(merged, extended), extended
+
+
 def run_dates(raw_sales: DataFrame) -> list[dt.date]:
     """The schedule: every distinct UTC date of ``_fivetran_synced``, ascending
     (one value per day, collected on the driver)."""

@@ -57,3 +57,44 @@ def sync_dates(location: str) -> list[dt.date]:
     _, rows = duckdb_rows("SELECT DISTINCT CAST(_fivetran_synced AS DATE) FROM sales_orders "
                           "ORDER BY 1", location)
     return [r[0] for r in rows]
+
+
+TRACKED = ("loyalty_segment", "street", "number", "unit", "city", "district", "region",
+           "state", "postcode")
+
+
+def replay_snapshot(location: str) -> list[tuple]:
+    """SCD2 history after one run per copy of the customers table, in plain Python.
+
+    Rows: the copy's columns except extract_at, then scd_id, scd_valid_from,
+    scd_valid_to (times as text)."""
+    import hashlib
+
+    names, rows = duckdb_rows("SELECT * FROM customer_extracts", location)
+    at = names.index("extract_at")
+    cols = [n for n in names if n != "extract_at"]
+    idx = {n: cols.index(n) for n in cols}
+    copies: dict[str, list[tuple]] = {}
+    for r in rows:
+        copies.setdefault(r[at], []).append(tuple(v for i, v in enumerate(r) if i != at))
+    closed: list[tuple] = []
+    open_: dict[int, tuple] = {}
+
+    def version(row, t):
+        stamp = t[:19]
+        sid = hashlib.md5(f"{row[idx['id']]}-{stamp}".encode()).hexdigest()
+        return row + (sid, t, None)
+
+    for t in sorted(copies):
+        live = {r[idx["id"]]: r for r in copies[t] if r[idx["_fivetran_deleted"]] is not True}
+        for k in list(open_):
+            if k not in live:
+                closed.append(open_.pop(k)[:-1] + (t,))
+        for k, r in live.items():
+            cur = open_.get(k)
+            if cur is None:
+                open_[k] = version(r, t)
+            elif any(cur[idx[c]] != r[idx[c]] for c in TRACKED):
+                closed.append(cur[:-1] + (t,))
+                open_[k] = version(r, t)
+    return closed + list(open_.values())
