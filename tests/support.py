@@ -71,8 +71,14 @@ def _norm(v):
         return v
     if isinstance(v, str) and v[:1] == "+" and v[1:2].isdigit():
         return v[1:]
-    if isinstance(v, int):
-        return float(v)
+    return v
+
+
+def _rounded(v):
+    if isinstance(v, float):
+        return float(f"{v:.9g}")
+    if isinstance(v, tuple):
+        return tuple(_rounded(x) for x in v)
     return v
 
 
@@ -81,15 +87,16 @@ def _sort_key(row):
     for v in row:
         if v is None:
             out.append((0, ""))
-        elif isinstance(v, float):
-            out.append((1, f"{v:.6e}"))
+        elif isinstance(v, (int, float)) and not isinstance(v, bool):
+            out.append((1, f"{float(v):.12e}"))
         else:
             out.append((2, str(v)))
     return out
 
 
 def _close(a, b) -> bool:
-    if isinstance(a, float) and isinstance(b, float):
+    if isinstance(a, (int, float)) and isinstance(b, (int, float)) \
+            and not isinstance(a, bool) and not isinstance(b, bool):
         return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-6)
     if isinstance(a, tuple) and isinstance(b, tuple):
         return len(a) == len(b) and all(_close(x, y) for x, y in zip(a, b))
@@ -98,10 +105,14 @@ def _close(a, b) -> bool:
 
 def compare_rows(actual: list[tuple], expected: list[tuple]) -> str | None:
     """None when the two row multisets match, else a short description."""
-    a = sorted((tuple(_norm(v) for v in r) for r in actual), key=_sort_key)
-    e = sorted((tuple(_norm(v) for v in r) for r in expected), key=_sort_key)
+    from collections import Counter
+    a = [tuple(_norm(v) for v in r) for r in actual]
+    e = [tuple(_norm(v) for v in r) for r in expected]
     if len(a) != len(e):
         return f"row count {len(a)} != {len(e)}"
+    if Counter(_rounded(r) for r in a) == Counter(_rounded(r) for r in e):
+        return None
+    a, e = sorted(a, key=_sort_key), sorted(e, key=_sort_key)
     for i, (x, y) in enumerate(zip(a, e)):
         if not _close(x, y):
             return f"row {i}: {x!r} != {y!r}"
