@@ -176,13 +176,14 @@ def run_dates(raw_sales: DataFrame) -> list[dt.date]:
 
 
 def commit_groups(dates: list[dt.date], per: str = "month") -> list[dt.date]:
-    """Last run date of each commit: the first run alone, then one per calendar
-    ``per``: ``day`` commits every run, ``all`` catches up in one commit."""
+    """Last run date of each commit: ``all`` catches up in one commit; otherwise
+    the first run alone, then one commit per calendar ``per`` (``day`` commits
+    every run)."""
     if not dates:
         return []
-    out = [dates[0]]
     if per == "all":
-        return out + dates[-1:] if len(dates) > 1 else out
+        return dates[-1:]
+    out = [dates[0]]
     for prev, cur in zip(dates[1:], dates[2:] + [None]):
         if per == "day" or cur is None or (prev.year, prev.month) != (cur.year, cur.month):
             out.append(prev)
