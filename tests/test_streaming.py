@@ -1,6 +1,7 @@
 """Streaming jobs over a landing folder built from the smallest tables."""
 
 import datetime as dt
+import os
 import uuid
 
 import pytest
@@ -90,7 +91,7 @@ def test_ticket_counts_match_sql_after_restart(spark, sf001):
 
 
 def test_hourly_windows_drop_very_late_orders(spark):
-    # Made-up orders: two on time, one landing ten days after it was placed.
+    # Made-up orders: three on time, one landing twenty days after it was placed.
     schema = RAW_SCHEMAS["sales_orders"]
     t0 = dt.datetime(2025, 3, 1, 10, 15)
     rows = [
@@ -98,12 +99,23 @@ def test_hourly_windows_drop_very_late_orders(spark):
          None, t0 + dt.timedelta(hours=1), None),
         (2, "SO-2", "2025-03-20 09:00:00", "C0000000002", None, 1, [("P", "x", 1.0, 1)], None,
          None, dt.datetime(2025, 3, 20, 10), None),
+        # Late rows are judged against the watermark of the batch before, so one
+        # more on-time batch passes before the late order arrives.
+        (4, "SO-4", "2025-03-20 09:30:00", "C0000000004", None, 1, [("P", "x", 1.0, 1)], None,
+         None, dt.datetime(2025, 3, 20, 11), None),
         (3, "SO-3", "2025-03-01 10:30:00", "C0000000003", None, 1, [("P", "x", 5.0, 1)], None,
          None, dt.datetime(2025, 3, 21, 10), None),
     ]
     landing = _folder(spark, "hourly_landing")
-    for row in rows:
-        spark.createDataFrame([row], schema).write.mode("append").parquet(landing)
+    local = landing[len("file:"):] if landing.startswith("file:") else landing
+    stamp = 1_700_000_000
+    for i, row in enumerate(rows):
+        spark.createDataFrame([row], schema).coalesce(1).write.mode("append").parquet(landing)
+        # The stream reads files oldest first; give each file its own time.
+        for name in os.listdir(local):
+            path = os.path.join(local, name)
+            if name.endswith(".parquet") and os.path.getmtime(path) > stamp + 1000:
+                os.utime(path, (stamp + i * 10, stamp + i * 10))
     out = monitors.stream_hourly_revenue(spark, landing, _folder(spark, "hourly"), "2 days",
                                          max_files_per_trigger=1)
     got = {r.window_start: r.revenue for r in spark.read.parquet(out).collect()}
