@@ -92,6 +92,35 @@ def order_arrival_lateness(stg_sales: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("rows"), F.count_distinct("sales_order_id").alias("orders"))
 
 
+def order_redelivery_audit(raw_sales: DataFrame) -> DataFrame:
+    """Orders that landed more than once, and how: per order id the number of
+    landings, of distinct contents (every column but the sync time), of exact
+    repeats (landings equal to another landing), of soft deletes, the first and
+    last sync time, and whether the newest landing is a delete.
+
+    These are the rows an incremental load by order time mishandles: edits and
+    deletions of old orders never move past the high-water mark. Rows are
+    grouped by their whole content first (combining repeats map-side), then by
+    order id.
+    """
+    content = [c for c in raw_sales.columns if c != "_fivetran_synced"]
+    per_content = raw_sales.groupBy(*content).agg(
+        F.count(F.lit(1)).alias("_n"), F.max("_fivetran_synced").alias("_last"),
+        F.min("_fivetran_synced").alias("_first"))
+    deleted = F.col("_fivetran_deleted").eqNullSafe(F.lit(True))
+    out = per_content.groupBy(F.col("id").alias("sales_order_id")).agg(
+        F.sum("_n").alias("landings"), F.count(F.lit(1)).alias("distinct_contents"),
+        F.sum(F.when(deleted, F.col("_n")).otherwise(F.lit(0))).alias("deleted_landings"),
+        F.min("_first").alias("first_synced_at"), F.max("_last").alias("last_synced_at"),
+        F.max(F.struct(F.col("_last"), deleted.alias("d"))).alias("_newest"))
+    return out.where(F.col("landings") > 1).select(
+        "sales_order_id", F.col("landings").cast("bigint"),
+        F.col("distinct_contents").cast("bigint"),
+        (F.col("landings") - F.col("distinct_contents")).cast("bigint").alias("exact_repeats"),
+        F.col("deleted_landings").cast("bigint"), "first_synced_at", "last_synced_at",
+        F.col("_newest.d").alias("newest_is_delete"))
+
+
 # ---------------------------------------------------------------- jobs
 
 def order_time_format_audit_job(spark: SparkSession, location: str) -> DataFrame:
@@ -106,6 +135,10 @@ def customer_validity_overlaps_job(spark: SparkSession, location: str) -> DataFr
     return customer_validity_overlaps(core(spark, location).stg.customers())
 
 
+def order_redelivery_audit_job(spark: SparkSession, location: str) -> DataFrame:
+    return order_redelivery_audit(RawTables(spark, location)("sales_orders"))
+
+
 def order_arrival_lateness_job(spark: SparkSession, location: str) -> DataFrame:
     return order_arrival_lateness(core(spark, location).stg.sales_orders())
 
@@ -163,3 +196,18 @@ FROM (SELECT sales_order_id,
       FROM (SELECT *, (epoch_us(_fivetran_synced) - epoch_us(order_datetime)) / 3.6e9 AS lag_h
             FROM stg_sales_orders))
 GROUP BY 1""")
+
+ORDER_REDELIVERY_AUDIT_SQL = """
+WITH per_content AS (
+  SELECT id, _fivetran_deleted IS NOT DISTINCT FROM true AS d, count(*) AS n,
+         max(CAST(_fivetran_synced AS TIMESTAMP)) AS last_at,
+         min(CAST(_fivetran_synced AS TIMESTAMP)) AS first_at
+  FROM sales_orders
+  GROUP BY id, order_number, order_datetime, customer_id, customer_name, number_of_line_items,
+           ordered_products, clicked_items, promo_info, _fivetran_deleted)
+SELECT id AS sales_order_id, CAST(sum(n) AS BIGINT) AS landings,
+       count(*) AS distinct_contents, CAST(sum(n) - count(*) AS BIGINT) AS exact_repeats,
+       CAST(sum(CASE WHEN d THEN n ELSE 0 END) AS BIGINT) AS deleted_landings,
+       min(first_at) AS first_synced_at, max(last_at) AS last_synced_at,
+       arg_max(d, (last_at, d)) AS newest_is_delete
+FROM per_content GROUP BY id HAVING sum(n) > 1"""

@@ -75,9 +75,14 @@ def source_scan(spark: SparkSession, location: str | None, name: str) -> DataFra
 
 
 class RawTables:
-    """The raw retail tables at one location, read lazily on each access."""
+    """The raw retail tables at one location, read lazily on each access.
+
+    All source times are UTC; creating one pins the session to the settings
+    the pipelines assume (UTC wall clock, ANSI casts, adaptive execution)."""
 
     def __init__(self, spark: SparkSession, location: str | None):
+        from retail_marts.session import apply_settings
+        apply_settings(spark)
         self.spark = spark
         self.location = location
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
-from retail_marts.operators.contracts import Contract, enforce_contract
+from retail_marts.operators.contracts import Contract, check_contract, enforce_contract
 
 
 def view_sink(df: DataFrame, name: str) -> DataFrame:
@@ -26,15 +26,20 @@ def with_comments(df: DataFrame, comments: Mapping[str, str]) -> DataFrame:
 
 def table_sink(df: DataFrame, path: str, contract: Contract | None = None,
                description: str | None = None, comments: Mapping[str, str] | None = None,
-               name: str | None = None, partition_by: Sequence[str] = ()) -> DataFrame:
+               name: str | None = None, partition_by: Sequence[str] = (),
+               precheck: bool = False) -> DataFrame:
     """Rebuild the table at ``path`` in full from ``df``; return it as stored.
 
     With a ``contract``, names and types are checked before any job runs and a
     NULL in a required column fails the write job before it commits. Column
     descriptions become column comments; with ``name`` the table is also
     registered in the session catalog with ``description`` as its comment.
-    Running it again with the same input gives the same table.
+    Running it again with the same input gives the same table. ``precheck``
+    also counts NULLs in required columns before writing (one extra pass) and
+    refuses the write without starting it.
     """
+    if contract is not None and precheck:
+        check_contract(df, contract)
     if contract is not None:
         df = enforce_contract(df, contract)
         comments = {**contract.column_descriptions, **(comments or {})}
