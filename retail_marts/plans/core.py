@@ -96,12 +96,23 @@ CLOSED_TICKET_STATUSES = ("closed", "resolved")
 # ---------------------------------------------------------------- models
 
 
-def current_customers(stg_customers: DataFrame) -> DataFrame:
+#: Customer columns the current-version models carry.
+CURRENT_CUSTOMER_COLUMNS = ("customer_id", "customer_business_key", "customer_name",
+                            "loyalty_segment", "region", "state", "city", "district",
+                            "postcode", "units_purchased", "valid_from")
+
+
+def current_customers(stg_customers: DataFrame,
+                      columns: tuple[str, ...] = CURRENT_CUSTOMER_COLUMNS) -> DataFrame:
     """One version per business key: greatest ``valid_from`` (NULL last), ties to
     the greater ``customer_id``. ``valid_to`` is ignored, so once the newest
-    version is soft-deleted the previous one is current again."""
-    return latest_per_key(stg_customers, ["customer_business_key"], ["valid_from"],
-                          tie_break=["customer_id"])
+    version is soft-deleted the previous one is current again.
+
+    Only ``columns`` are carried: the winning row travels as one struct through
+    the aggregate, which the optimizer cannot prune, so wide text columns such
+    as shipping addresses are dropped before it."""
+    return latest_per_key(stg_customers.select(*columns), ["customer_business_key"],
+                          ["valid_from"], tie_break=["customer_id"])
 
 
 def int_customers_enriched(stg_customers: DataFrame, stg_segments: DataFrame) -> DataFrame:

@@ -147,7 +147,8 @@ def loyalty_cohort_revenue(sales: DataFrame, customers: DataFrame,
 def segment_lookup_misses(stg_customers: DataFrame, stg_segments: DataFrame) -> DataFrame:
     """Current customers whose segment code matches no live segment, by code."""
     from retail_marts.plans.core import current_customers
-    cur = current_customers(stg_customers)
+    cur = current_customers(stg_customers, ("customer_id", "customer_business_key",
+                                            "loyalty_segment", "valid_from"))
     seg = stg_segments.select(F.col("loyalty_segment_id").alias("_seg")).distinct()
     misses = cur.join(seg, cur["loyalty_segment"] == seg["_seg"], "left_anti")
     return misses.groupBy("loyalty_segment").agg(F.count(F.lit(1)).alias("customers"))
