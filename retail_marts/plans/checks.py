@@ -333,7 +333,18 @@ def key_audit_job(spark: SparkSession, location: str) -> DataFrame:
 
 
 def quality_report_job(spark: SparkSession, location: str) -> DataFrame:
-    return quality_report(core(spark, location))
+    """The report over freshly built marts: the sales fact and customer dimension
+    are written once and every check reads them, instead of each check
+    flattening the raw orders again."""
+    from retail_marts.session import job_folder
+    from retail_marts.sources.sinks import table_sink
+    from retail_marts.plans.core import DIM_CUSTOMERS, FCT_SALES
+    c = core(spark, location)
+    folder = job_folder(spark, "quality_report")
+    marts = {"fct_sales": table_sink(c.fct_sales(), f"{folder}/fct_sales", FCT_SALES),
+             "dim_customers": table_sink(c.dim_customers(), f"{folder}/dim_customers",
+                                         DIM_CUSTOMERS)}
+    return quality_report(c, marts)
 
 
 def source_freshness_job(spark: SparkSession, location: str) -> DataFrame:

@@ -25,7 +25,9 @@ from pyspark.sql import functions as F
 from retail_marts.operators.contracts import enforce_contract
 from retail_marts.operators.merge import EMPTY_TARGET_FLOOR
 from retail_marts.operators.refresh import aggregate_refresh
+from retail_marts.plans.core import CORE_SQL as _CORE_SQL
 from retail_marts.plans.core import FCT_SALES, int_order_items, sales_lines
+from retail_marts.plans.sqlref import with_ctes as _with_ctes
 from retail_marts.plans.finance import daily_revenue, fct_daily_revenue, with_order_date
 from retail_marts.plans.staging import stg_sales_orders
 from retail_marts.session import job_folder
@@ -91,7 +93,9 @@ def merge_runs(store: PartitionedFactStore, raw_sales: DataFrame, last_run: dt.d
     per_run = lines.groupBy(RUN).agg(F.max("order_datetime").alias("_mx"))
     before = F.max("_mx").over(Window.orderBy(RUN).rowsBetween(Window.unboundedPreceding, -1))
     if hwm0 is None:
-        first = per_run.select(F.min(RUN)).scalar()
+        # The first scheduled run is the earliest sync date of any raw row, even
+        # one that yields no lines; only that run loads without the time filter.
+        first = raw_sales.where(window).select(F.min(F.to_date("_fivetran_synced"))).scalar()
         marks = per_run.select(RUN, F.col(RUN) == first, F.coalesce(before, floor))
     else:
         marks = per_run.select(RUN, F.lit(False), F.coalesce(F.greatest(before, hwm0), hwm0))
@@ -175,17 +179,27 @@ def run_dates(raw_sales: DataFrame) -> list[dt.date]:
             .where(F.col("d").isNotNull()).distinct().orderBy("d").collect()]
 
 
+_PERIODS = {
+    "day": lambda d: d,
+    "month": lambda d: (d.year, d.month),
+    "quarter": lambda d: (d.year, (d.month - 1) // 3),
+    "year": lambda d: d.year,
+}
+
+
 def commit_groups(dates: list[dt.date], per: str = "month") -> list[dt.date]:
     """Last run date of each commit: ``all`` catches up in one commit; otherwise
-    the first run alone, then one commit per calendar ``per`` (``day`` commits
-    every run)."""
+    the first run alone, then one commit per ``day``, ``month``, ``quarter`` or
+    ``year`` of run dates."""
     if not dates:
         return []
     if per == "all":
         return dates[-1:]
+    period = _PERIODS[per]
     out = [dates[0]]
-    for prev, cur in zip(dates[1:], dates[2:] + [None]):
-        if per == "day" or cur is None or (prev.year, prev.month) != (cur.year, cur.month):
+    rest = dates[1:]
+    for prev, cur in zip(rest, rest[1:] + [None]):
+        if cur is None or period(prev) != period(cur):
             out.append(prev)
     return out
 
@@ -242,7 +256,7 @@ def fct_sales_incremental_job(spark: SparkSession, location: str) -> DataFrame:
 def fct_daily_revenue_refresh_job(spark: SparkSession, location: str) -> DataFrame:
     raw = RawTables(spark, location)("sales_orders")
     _, daily = load_incrementally(spark, raw, job_folder(spark, "fct_daily_revenue_refresh"),
-                                  refresh_daily=True)
+                                  per="year", refresh_daily=True)
     return daily.read()
 
 
@@ -253,3 +267,52 @@ def fct_sales_rebuild_diff_job(spark: SparkSession, location: str) -> DataFrame:
     store, _ = load_incrementally(spark, raw, job_folder(spark, "fct_sales_rebuild_diff"))
     return multiset_diff(core(spark, location).fct_sales(), store.read(),
                          "only_rebuild", "only_incremental")
+
+
+# ---------------------------------------------------------------- the same in SQL
+
+
+_INCREMENTAL_CTES = _CORE_SQL + [
+    ("run_lines", """
+SELECT md5(coalesce(order_number, '_surrogate_key_null_') || '-' ||
+           coalesce(item.id, '_surrogate_key_null_')) AS sales_order_line_id,
+       sales_order_id, order_number, customer_id, item.id AS product_id,
+       item.name AS product_name, order_datetime, CAST(item.price AS DOUBLE) AS unit_price,
+       CAST(item.qty AS BIGINT) AS quantity,
+       CAST(item.price AS DOUBLE) * CAST(item.qty AS DOUBLE) AS line_revenue,
+       CAST(_fivetran_synced AS DATE) AS run_date
+FROM (SELECT *, unnest(ordered_products) AS item FROM stg_sales_orders)"""),
+    ("per_run", "SELECT run_date, max(order_datetime) AS mx FROM run_lines GROUP BY 1"),
+    ("marks", """
+SELECT run_date,
+       run_date = (SELECT min(CAST(_fivetran_synced AS DATE)) FROM sales_orders) AS first_load,
+       coalesce(max(mx) OVER (ORDER BY run_date ROWS BETWEEN UNBOUNDED PRECEDING
+                                                    AND 1 PRECEDING),
+                TIMESTAMP '1900-01-01 00:00:00') AS mark
+FROM per_run"""),
+    ("incoming", """
+SELECT l.* FROM run_lines l JOIN marks m USING (run_date)
+WHERE m.first_load OR l.order_datetime > m.mark"""),
+    ("incremental_fact", """
+SELECT i.* EXCLUDE (run_date) FROM incoming i
+JOIN (SELECT sales_order_line_id, max(run_date) AS win FROM incoming GROUP BY 1) w
+  ON i.sales_order_line_id = w.sales_order_line_id AND i.run_date = w.win"""),
+]
+
+FCT_SALES_INCREMENTAL_SQL = _with_ctes(_INCREMENTAL_CTES, "SELECT * FROM incremental_fact")
+
+DAILY_REVENUE_REFRESH_SQL = _with_ctes(_INCREMENTAL_CTES, """
+SELECT CAST(order_datetime AS DATE) AS order_date, count(DISTINCT order_number) AS order_count,
+       CAST(sum(quantity) AS BIGINT) AS total_units, sum(line_revenue) AS total_revenue,
+       sum(line_revenue) / nullif(count(DISTINCT order_number), 0) AS avg_order_value
+FROM incremental_fact GROUP BY 1""")
+
+REBUILD_DIFF_SQL = _with_ctes(_INCREMENTAL_CTES + [
+    ("tagged", """
+SELECT *, 1 AS l, 0 AS r FROM fct_sales
+UNION ALL SELECT *, 0, 1 FROM incremental_fact"""),
+    ("counted", "SELECT * EXCLUDE (l, r), sum(l) AS nl, sum(r) AS nr FROM tagged GROUP BY ALL"),
+], """
+SELECT CASE WHEN nl > nr THEN 'only_rebuild' ELSE 'only_incremental' END AS side,
+       * EXCLUDE (nl, nr), CAST(abs(nl - nr) AS BIGINT) AS copies
+FROM counted WHERE nl <> nr""")
