@@ -98,12 +98,14 @@ class RowCheck:
 @dataclass(frozen=True)
 class SetCheck:
     """A test whose failures need a shuffle (uniqueness, relationships): the
-    failures frame holds one row per failure."""
+    failures frame holds one row per failure, or one row per group of failures
+    with their number in ``weight``."""
 
     table: str
     column: str
     test: str
     failures: DataFrame
+    weight: str | None = None
 
 
 def unique_check(table: str, df: DataFrame, col: str) -> SetCheck:
@@ -111,10 +113,22 @@ def unique_check(table: str, df: DataFrame, col: str) -> SetCheck:
     return SetCheck(table, col, "unique", check_unique(df, col))
 
 
+def orphan_counts(child: DataFrame, col: str, parent: DataFrame, field: str) -> DataFrame:
+    """Orphan child keys with their row counts (``_rows``).
+
+    Child rows are counted per key before the anti join (combined map-side), so
+    a key held by a large share of the rows reaches the join as one row.
+    """
+    per_key = (child.where(F.col(col).isNotNull()).groupBy(col)
+               .agg(F.count(F.lit(1)).alias("_rows")))
+    return check_relationships(per_key, col, parent, field)
+
+
 def relationships_check(table: str, child: DataFrame, col: str,
                         parent: DataFrame, field: str) -> SetCheck:
     """Relationship as a report entry: one failure per orphan child row."""
-    return SetCheck(table, col, "relationships", check_relationships(child, col, parent, field))
+    return SetCheck(table, col, "relationships", orphan_counts(child, col, parent, field),
+                    weight="_rows")
 
 
 def not_null_check(table: str, col: str) -> RowCheck:
@@ -158,7 +172,8 @@ def run_checks(tables: Mapping[str, DataFrame], row_checks: Sequence[RowCheck] =
         parts.append(stacked.select(F.lit(table).alias("table_name"), "s.column_name",
                                     "s.test_name", "s.failures"))
     for chk in set_checks:
-        parts.append(chk.failures.agg(F.count(F.lit(1)).cast("bigint").alias("failures"))
+        n = F.count(F.lit(1)) if chk.weight is None else F.coalesce(F.sum(chk.weight), F.lit(0))
+        parts.append(chk.failures.agg(n.cast("bigint").alias("failures"))
                      .select(F.lit(chk.table).alias("table_name"),
                              F.lit(chk.column).alias("column_name"),
                              F.lit(chk.test).alias("test_name"), "failures"))

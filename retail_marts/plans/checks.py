@@ -23,6 +23,7 @@ from retail_marts.operators.quality import (
     check_relationships,
     check_unique,
     not_null_check,
+    orphan_counts,
     relationships_check,
     run_checks,
     source_freshness,
@@ -88,10 +89,15 @@ def check_not_null_keys(tables: dict[str, DataFrame]) -> DataFrame:
 
 
 def check_orphan_sales_customers(sales: DataFrame, customers: DataFrame) -> DataFrame:
-    """Sales customer keys with no dimension row: their lines and distinct orders."""
-    orphans = check_relationships(sales, "customer_id", customers, "customer_business_key")
+    """Sales customer keys with no dimension row: their lines and distinct orders.
+
+    Lines are first counted per (customer, order), so the anti join sees one
+    row per order, not per line, and hot keys are combined before the shuffle."""
+    per_order = (sales.where(F.col("customer_id").isNotNull())
+                 .groupBy("customer_id", "order_number").agg(F.count(F.lit(1)).alias("_n")))
+    orphans = check_relationships(per_order, "customer_id", customers, "customer_business_key")
     return orphans.groupBy("customer_id").agg(
-        F.count(F.lit(1)).alias("orphan_lines"),
+        F.sum("_n").cast("bigint").alias("orphan_lines"),
         F.count_distinct("order_number").alias("orphan_orders"))
 
 
@@ -100,10 +106,9 @@ def check_orphan_b2b_accounts(accounts: DataFrame, orders: DataFrame,
     """B2B orders and tickets pointing to no live account, per referenced id."""
     parts = []
     for name, child in (("stg_ret_orders", orders), ("stg_ret_tickets", tickets)):
-        parts.append(check_relationships(child, "ret_customer_id", accounts, "ret_customer_id")
-                     .groupBy("ret_customer_id").agg(F.count(F.lit(1)).alias("orphan_rows"))
+        parts.append(orphan_counts(child, "ret_customer_id", accounts, "ret_customer_id")
                      .select(F.lit(name).alias("table_name"), "ret_customer_id",
-                             "orphan_rows"))
+                             F.col("_rows").alias("orphan_rows")))
     return _union(parts)
 
 
@@ -184,10 +189,12 @@ def foreign_key_audit(child: DataFrame, table: str, col: str, parent: DataFrame,
                       field: str) -> DataFrame:
     """One row: NULL references and non-NULL references with no parent."""
     keys = parent.select(F.col(field).alias("_p")).distinct()
-    flagged = child.join(keys, child[col] == keys["_p"], "left")
+    per_key = child.groupBy(col).agg(F.count(F.lit(1)).alias("_n"))
+    flagged = per_key.join(keys, per_key[col] == keys["_p"], "left")
     return flagged.agg(
-        F.count_if(F.col(col).isNull()).alias("null_rows"),
-        F.count_if(F.col(col).isNotNull() & F.col("_p").isNull()).alias("orphan_rows"),
+        F.coalesce(F.sum(F.when(F.col(col).isNull(), F.col("_n"))), F.lit(0)).alias("null_rows"),
+        F.coalesce(F.sum(F.when(F.col(col).isNotNull() & F.col("_p").isNull(), F.col("_n"))),
+                   F.lit(0)).alias("orphan_rows"),
     ).select(F.lit(table).alias("table_name"), F.lit(col).alias("column_name"),
              F.lit("foreign_key").alias("constraint_type"),
              F.col("null_rows").cast("bigint"), F.lit(0).cast("bigint").alias("duplicate_rows"),
@@ -208,10 +215,49 @@ def key_audit(c: Core) -> DataFrame:
     ])
 
 
+#: Every declared test: (table, column, test, argument). Relationship tests name
+#: their parent as "table.column"; the amounts assertion has no column.
+DECLARED_TESTS = (
+    [(t, c, "unique", None) for t, c in STAGED_IDS]
+    + [(t, c, "not_null", None) for t, c in STAGED_NOT_NULL]
+    + [("stg_ret_orders", "order_status", "accepted_values", ORDER_STATUSES),
+       ("stg_ret_tickets", "ticket_status", "accepted_values", TICKET_STATUSES),
+       ("stg_ret_orders", "order_amount", "accepted_range", 0),
+       ("stg_ret_orders", "ret_customer_id", "relationships", "stg_ret_customers.ret_customer_id"),
+       ("stg_ret_tickets", "ret_customer_id", "relationships",
+        "stg_ret_customers.ret_customer_id"),
+       ("dim_customers", "customer_id", "unique", None),
+       ("dim_customers", "customer_id", "not_null", None),
+       ("dim_customers", "customer_business_key", "unique", None),
+       ("dim_customers", "customer_business_key", "not_null", None),
+       ("fct_sales", "sales_order_line_id", "unique", None),
+       ("fct_sales", "sales_order_line_id", "not_null", None),
+       ("fct_sales", "customer_id", "relationships", "dim_customers.customer_business_key"),
+       ("fct_sales", "unit_price,quantity,line_revenue", "amounts_not_negative", None),
+       ("fct_orders", "order_id", "unique", None),
+       ("fct_orders", "order_id", "not_null", None),
+       ("fct_orders", "ret_customer_id", "not_null", None),
+       ("fct_orders", "ret_customer_id", "relationships", "stg_ret_customers.ret_customer_id"),
+       ("fct_orders", "order_amount", "accepted_range", 0),
+       ("dim_loyalty_segments", "loyalty_segment_id", "unique", None),
+       ("dim_loyalty_segments", "loyalty_segment_id", "not_null", None),
+       ("fct_support_tickets", "ticket_id", "unique", None),
+       ("fct_support_tickets", "ticket_id", "not_null", None),
+       ("fct_support_tickets", "ret_customer_id", "not_null", None),
+       ("fct_support_tickets", "ret_customer_id", "relationships",
+        "stg_ret_customers.ret_customer_id"),
+       ("fct_daily_revenue", "order_date", "unique", None),
+       ("fct_daily_revenue", "order_date", "not_null", None),
+       ("mart_customer_loyalty", "loyalty_segment", "not_null", None),
+       ("mart_segment_region_rollup", "region", "unique", None),
+       ("mart_segment_region_rollup", "region", "not_null", None)]
+)
+
+
 def declared_tests(c: Core, marts: dict[str, DataFrame] | None = None
                    ) -> tuple[dict[str, DataFrame], list[RowCheck], list[SetCheck]]:
     """Every declared test of staging, marts and consumer marts, plus the
-    negative-amount assertion on the sales fact."""
+    negative-amount assertion on the sales fact, as report entries."""
     t = staged_tables(c)
     marts = marts or {}
     t.update({
@@ -228,41 +274,22 @@ def declared_tests(c: Core, marts: dict[str, DataFrame] | None = None
         "mart_segment_region_rollup",
         mart_segment_region_rollup(t["fct_sales"], t["dim_customers"],
                                    t["dim_loyalty_segments"]))
-    unique_cols = list(STAGED_IDS) + [
-        ("dim_customers", "customer_id"), ("dim_customers", "customer_business_key"),
-        ("fct_sales", "sales_order_line_id"), ("fct_orders", "order_id"),
-        ("dim_loyalty_segments", "loyalty_segment_id"), ("fct_support_tickets", "ticket_id"),
-        ("fct_daily_revenue", "order_date"), ("mart_segment_region_rollup", "region")]
-    not_null_cols = list(STAGED_NOT_NULL) + [
-        ("dim_customers", "customer_id"), ("dim_customers", "customer_business_key"),
-        ("fct_sales", "sales_order_line_id"), ("fct_orders", "order_id"),
-        ("fct_orders", "ret_customer_id"), ("dim_loyalty_segments", "loyalty_segment_id"),
-        ("fct_support_tickets", "ticket_id"), ("fct_support_tickets", "ret_customer_id"),
-        ("fct_daily_revenue", "order_date"), ("mart_customer_loyalty", "loyalty_segment"),
-        ("mart_segment_region_rollup", "region")]
-    row_checks = [not_null_check(tb, col) for tb, col in not_null_cols]
-    row_checks += [
-        accepted_values_check("stg_ret_orders", "order_status", ORDER_STATUSES),
-        accepted_values_check("stg_ret_tickets", "ticket_status", TICKET_STATUSES),
-        accepted_range_check("stg_ret_orders", "order_amount", min_value=0),
-        accepted_range_check("fct_orders", "order_amount", min_value=0),
-        RowCheck("fct_sales", "unit_price,quantity,line_revenue", "amounts_not_negative",
-                 negative_amounts_fail()),
-    ]
-    accounts = t["stg_ret_customers"]
-    set_checks = [unique_check(tb, t[tb], col) for tb, col in unique_cols]
-    set_checks += [
-        relationships_check("stg_ret_orders", t["stg_ret_orders"], "ret_customer_id",
-                            accounts, "ret_customer_id"),
-        relationships_check("stg_ret_tickets", t["stg_ret_tickets"], "ret_customer_id",
-                            accounts, "ret_customer_id"),
-        relationships_check("fct_sales", t["fct_sales"], "customer_id", t["dim_customers"],
-                            "customer_business_key"),
-        relationships_check("fct_orders", t["fct_orders"], "ret_customer_id", accounts,
-                            "ret_customer_id"),
-        relationships_check("fct_support_tickets", t["fct_support_tickets"],
-                            "ret_customer_id", accounts, "ret_customer_id"),
-    ]
+    row_checks: list[RowCheck] = []
+    set_checks: list[SetCheck] = []
+    for table, col, test, arg in DECLARED_TESTS:
+        if test == "unique":
+            set_checks.append(unique_check(table, t[table], col))
+        elif test == "not_null":
+            row_checks.append(not_null_check(table, col))
+        elif test == "accepted_values":
+            row_checks.append(accepted_values_check(table, col, arg))
+        elif test == "accepted_range":
+            row_checks.append(accepted_range_check(table, col, min_value=arg))
+        elif test == "relationships":
+            parent, field = arg.split(".")
+            set_checks.append(relationships_check(table, t[table], col, t[parent], field))
+        elif test == "amounts_not_negative":
+            row_checks.append(RowCheck(table, col, test, negative_amounts_fail()))
     return t, row_checks, set_checks
 
 
@@ -463,3 +490,39 @@ SOURCE_FRESHNESS_SQL = "\nUNION ALL\n".join(
                           - CAST(max(_fivetran_synced) AS TIMESTAMP)) / 3600e6 <= 24 THEN 'warn'
             ELSE 'error' END AS status
 FROM {t}""" for t in SOURCE_TABLES)
+
+
+def _test_sql(table: str, col: str, test: str, arg) -> str:
+    if test == "unique":
+        n = (f"(SELECT count(*) FROM (SELECT {col} FROM {table} WHERE {col} IS NOT NULL "
+             f"GROUP BY 1 HAVING count(*) > 1))")
+    elif test == "not_null":
+        n = f"(SELECT count(*) FROM {table} WHERE {col} IS NULL)"
+    elif test == "accepted_values":
+        n = f"(SELECT count(*) FROM {table} WHERE {col} IS NOT NULL AND {col} NOT IN {arg})"
+    elif test == "accepted_range":
+        n = f"(SELECT count(*) FROM {table} WHERE {col} < {arg})"
+    elif test == "relationships":
+        parent, field = arg.split(".")
+        n = (f"(SELECT count(*) FROM {table} WHERE {col} IS NOT NULL AND {col} NOT IN "
+             f"(SELECT {field} FROM {parent} WHERE {field} IS NOT NULL))")
+    else:
+        n = (f"(SELECT count(*) FROM {table} WHERE unit_price < 0 OR quantity < 0 "
+             f"OR line_revenue < 0)")
+    return (f"SELECT '{table}' AS table_name, '{col}' AS column_name, '{test}' AS test_name, "
+            f"CAST({n} AS BIGINT) AS failures")
+
+
+QUALITY_REPORT_SQL = with_ctes(_MART_SQL + [
+    ("mart_customer_loyalty", """
+SELECT c.loyalty_segment FROM fct_sales s JOIN dim_customers c
+  ON s.customer_id = c.customer_business_key
+GROUP BY c.loyalty_segment, c.loyalty_segment_description, c.region"""),
+    ("mart_segment_region_rollup", """
+SELECT c.region FROM fct_sales s JOIN dim_customers c ON s.customer_id = c.customer_business_key
+GROUP BY 1"""),
+    ("fct_daily_revenue", "SELECT * FROM daily_revenue"),
+    ("tests", "\nUNION ALL\n".join(_test_sql(*spec) for spec in DECLARED_TESTS)),
+], """
+SELECT table_name, column_name, test_name, failures,
+       CASE WHEN failures = 0 THEN 'pass' ELSE 'fail' END AS status FROM tests""")
