@@ -6,7 +6,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from retail_marts.functions.columns import conditional_sum, date_bucket, safe_ratio
+from retail_marts.functions.columns import date_bucket, safe_ratio
+from retail_marts.operators.aggregates import group_sum_count
 from retail_marts.plans.core import CORE_SQL, core
 from retail_marts.plans.sqlref import with_ctes
 
@@ -39,13 +40,18 @@ def mart_b2b_orders(orders: DataFrame) -> DataFrame:
     """By order date and raw status text: counts, gross and net booked amounts
     (cancelled and returned orders add 0 to net), cancellations and returns."""
     excluded = F.col("is_cancelled") | F.col("is_returned")
-    return orders.groupBy(date_bucket("created_at").alias("order_date"), "order_status").agg(
-        F.count(F.lit(1)).alias("order_count"),
-        F.sum("order_amount").alias("gross_amount"),
-        conditional_sum(~excluded, "order_amount").cast("decimal(28,2)").alias(
-            "net_booked_amount"),
-        F.count_if(F.col("is_cancelled")).alias("cancelled_orders"),
-        F.count_if(F.col("is_returned")).alias("returned_orders"))
+    flagged = orders.select(
+        date_bucket("created_at").alias("order_date"), "order_status", "order_amount",
+        F.when(~excluded, F.col("order_amount")).otherwise(F.lit(0)).alias("_net"),
+        F.col("is_cancelled").cast("int").alias("_c"), F.col("is_returned").cast("int").alias("_r"))
+    out = group_sum_count(flagged, ["order_date", "order_status"],
+                          {"gross_amount": "order_amount", "_net": "_net",
+                           "cancelled_orders": "_c", "returned_orders": "_r"},
+                          count_as="order_count")
+    return out.select("order_date", "order_status", "order_count", "gross_amount",
+                      F.col("_net").cast("decimal(28,2)").alias("net_booked_amount"),
+                      F.col("cancelled_orders").cast("bigint"),
+                      F.col("returned_orders").cast("bigint"))
 
 
 def b2b_gross_margin(b2b_mart: DataFrame, warn_low: float = 0.0,

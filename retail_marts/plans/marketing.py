@@ -16,7 +16,8 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from retail_marts.functions.columns import safe_ratio
+from retail_marts.functions.columns import conditional_count_distinct, safe_ratio
+from retail_marts.operators.aggregates import multi_count_distinct
 from retail_marts.operators.ranking import count_below
 from retail_marts.plans.core import CORE_SQL, core
 from retail_marts.plans.sqlref import with_ctes
@@ -37,11 +38,11 @@ def mart_customer_loyalty(sales: DataFrame, customers: DataFrame) -> DataFrame:
     cust = customers.select(F.col("customer_business_key").alias("_key"), "loyalty_segment",
                             "loyalty_segment_description", "region")
     joined = pre.join(cust, pre["customer_id"] == cust["_key"], "inner")
-    out = joined.groupBy("loyalty_segment", "loyalty_segment_description", "region").agg(
-        F.count_distinct("customer_id").alias("customer_count"),
-        F.count_distinct("order_number").alias("order_count"),
-        F.sum("_units").cast("bigint").alias("total_units"),
-        F.sum("_rev").alias("total_revenue"))
+    out = multi_count_distinct(
+        joined, ["loyalty_segment", "loyalty_segment_description", "region"],
+        {"customer_count": "customer_id", "order_count": "order_number"},
+        extra=[F.sum("_units").cast("bigint").alias("total_units"),
+               F.sum("_rev").alias("total_revenue")])
     return out.withColumn("avg_basket_value", safe_ratio("total_revenue", "order_count"))
 
 
@@ -58,12 +59,12 @@ def mart_segment_region_rollup(sales: DataFrame, customers: DataFrame,
     joined = (per_cust.join(cust, per_cust["customer_id"] == cust["_key"], "inner")
               .join(seg, F.col("loyalty_segment") == F.col("_seg"), "left"))
     meets = F.coalesce(F.col("units_purchased") >= F.col("_threshold"), F.lit(False))
-    return joined.groupBy("region").agg(
-        F.count_distinct("customer_id").alias("active_customers"),
-        F.count_distinct("loyalty_segment").alias("distinct_segments"),
-        F.sum("_rev").alias("total_revenue"),
-        F.count_distinct(F.when(meets, F.col("customer_id"))).alias(
-            "customers_meeting_threshold"))
+    return multi_count_distinct(
+        joined, ["region"],
+        {"active_customers": "customer_id", "distinct_segments": "loyalty_segment"},
+        extra=[F.sum("_rev").alias("total_revenue"),
+               conditional_count_distinct(meets, "customer_id").alias(
+                   "customers_meeting_threshold")])
 
 
 def customer_revenue_aggregated(sales: DataFrame) -> DataFrame:

@@ -165,3 +165,16 @@ def test_enforce_contract_stops_before_write(spark, tmp_path):
     target = str(tmp_path / "t")
     with pytest.raises(Exception, match="NULL in required column id"):
         enforce_contract(null_key, CONTRACT).write.parquet(target)
+
+
+def test_group_sum_count_and_distinct_counts(spark):
+    from retail_marts.functions import conditional_count_distinct, conditional_sum
+    from retail_marts.operators.aggregates import group_sum_count, multi_count_distinct
+    df = spark.createDataFrame([("a", "x", 1, True), ("a", "y", 2, False), ("a", None, None, True),
+                                (None, "x", 5, True)], "k string, c string, v int, ok boolean")
+    got = {r.k: (r.total, r.row_count) for r in group_sum_count(df, ["k"], {"total": "v"}).collect()}
+    assert got == {"a": (3, 3), None: (5, 1)}
+    got = {r.k: (r.n, r.good, r.net) for r in multi_count_distinct(
+        df, ["k"], {"n": "c"}, extra=[conditional_count_distinct(F.col("ok"), "c").alias("good"),
+                                      conditional_sum(~F.col("ok"), "v").alias("net")]).collect()}
+    assert got == {"a": (2, 1, 2), None: (1, 1, 0)}

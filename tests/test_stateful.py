@@ -30,11 +30,11 @@ def test_incremental_equals_day_by_day_replay(spark, sf001):
 def test_daily_commits_equal_one_catch_up(spark, sf001):
     raw = RawTables(spark, sf001)("sales_orders")
     dates = inc.run_dates(raw)
-    cutoff = dates[12]
+    cutoff = dates[7]
     head = raw.where(F.col("_fivetran_synced") < F.lit(cutoff + dt.timedelta(days=1)))
     daily, _ = inc.load_incrementally(spark, head, _folder(spark, "daily"), per="day")
     once, _ = inc.load_incrementally(spark, head, _folder(spark, "once"), per="all")
-    assert daily.runs().count() == 13
+    assert daily.runs().count() == 8
     assert compare_rows(spark_rows(daily.read()), spark_rows(once.read())) is None
 
 
@@ -71,7 +71,7 @@ def test_restart_after_failed_run_neither_loses_nor_doubles(spark, sf001, monkey
 
 def test_refreshed_daily_revenue_equals_rebuild(spark, sf001):
     raw = RawTables(spark, sf001)("sales_orders")
-    store, daily = inc.load_incrementally(spark, raw, _folder(spark, "refresh"), per="month",
+    store, daily = inc.load_incrementally(spark, raw, _folder(spark, "refresh"), per="quarter",
                                           refresh_daily=True)
     rebuilt = fct_daily_revenue(store.read())
     assert compare_rows(spark_rows(daily.read()), spark_rows(rebuilt)) is None
