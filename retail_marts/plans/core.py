@@ -245,8 +245,12 @@ def dim_loyalty_segments_job(spark: SparkSession, location: str) -> DataFrame:
 
 
 def fct_sales_full_load_job(spark: SparkSession, location: str) -> DataFrame:
-    return publish(core(spark, location).fct_sales(),
-                   job_folder(spark, "fct_sales"), FCT_SALES)
+    """The first full load, stored month-partitioned so daily loads can follow."""
+    from retail_marts.plans.incremental import full_load
+    from retail_marts.sources.fact_store import PartitionedFactStore
+    from retail_marts.sources.raw import RawTables
+    store = PartitionedFactStore(spark, f"{job_folder(spark, 'fct_sales')}/fct_sales")
+    return full_load(store, RawTables(spark, location)("sales_orders"))
 
 
 def fct_orders_job(spark: SparkSession, location: str) -> DataFrame:

@@ -179,6 +179,29 @@ def run_dates(raw_sales: DataFrame) -> list[dt.date]:
             .where(F.col("d").isNotNull()).distinct().orderBy("d").collect()]
 
 
+def full_load(store: PartitionedFactStore, raw_sales: DataFrame) -> DataFrame:
+    """Rebuild the stored fact from every raw order: all lines, no time filter,
+    written month by month (every month present is replaced, months no longer
+    present are left as they were only if the store was empty before).
+
+    The run log records the last sync date and the greatest order time, so
+    daily incremental loads continue from this state.
+    """
+    lines = enforce_contract(lines_by_run(raw_sales).drop(RUN), FCT_SALES)
+    old = store.read(with_partition=True)
+    touched = [r[0] for r in lines.select(month_key("order_datetime")).distinct().collect()]
+    if old is not None:
+        touched = sorted({*touched, *[r[0] for r in old.select(PARTITION).distinct().collect()]},
+                         key=lambda m: (m is None, m))
+    store.write_months(lines, touched)
+    stored = store.read()
+    last = raw_sales.select(F.max(F.to_date("_fivetran_synced"))).first()[0]
+    floor = F.lit(EMPTY_TARGET_FLOOR).cast("timestamp")
+    store.log_run(last, F.coalesce(stored.select(F.max("order_datetime")).scalar(), floor),
+                  stored.count())
+    return stored
+
+
 _PERIODS = {
     "day": lambda d: d,
     "month": lambda d: (d.year, d.month),

@@ -24,8 +24,11 @@ FROM (SELECT *, item.id AS product_id, item.name AS product_name,
     "SELECT * FROM lines_run")
 
 
-def replay_incremental(location: str) -> list[tuple]:
-    """Final fact after running every daily load in order, one at a time."""
+def replay_incremental(location: str, full_until: str | None = None) -> list[tuple]:
+    """Final fact after running every daily load in order, one at a time.
+
+    With ``full_until`` (a run date as text), every row synced up to that day is
+    first loaded in full, without the time filter, and daily loads follow."""
     names, rows = duckdb_rows(LINES_WITH_RUN_SQL, location)
     t_i, r_i = names.index("order_datetime"), names.index("run_date")
     by_run: dict[str, list[tuple]] = {}
@@ -38,7 +41,20 @@ def replay_incremental(location: str) -> list[tuple]:
     def key_t(t):  # text times compare correctly when zero-padded to equal width
         return t.rjust(30, "0") if t else None
 
-    for i, run in enumerate(sorted(by_run)):
+    runs = sorted(by_run)
+    if full_until is not None:
+        head = [r for run in runs if str(run) <= full_until for r in by_run[run]]
+        by_run = {k: v for k, v in by_run.items() if str(k) > full_until}
+        by_run["full"] = head
+        runs = ["full"] + sorted(k for k in by_run if k != "full")
+    for i, run in enumerate(runs):
+        if run == "full":
+            incoming = by_run[run]
+            for r in incoming:
+                table.setdefault(r[0], []).append(r)
+            times = [r[t_i] for r in incoming if r[t_i] is not None]
+            mark = max(times, key=key_t) if times else None
+            continue
         if i == 0:
             incoming = by_run[run]
         else:

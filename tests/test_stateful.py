@@ -125,3 +125,17 @@ def test_snapshot_rules_on_hand_made_rows(spark):
                  for r in store.history().collect())
     assert got == [(1, t1, t2, "n"), (1, t2, None, "n"), (2, t1, t2, "n"), (2, t2, None, "n"),
                    (3, t1, None, "n"), (4, t1, t2, "n"), (4, t3, None, "n")]
+
+
+def test_daily_loads_continue_from_a_full_load(spark, sf001):
+    raw = RawTables(spark, sf001)("sales_orders")
+    dates = inc.run_dates(raw)
+    cut = dates[len(dates) // 2]
+    head = raw.where(F.col("_fivetran_synced") < F.lit(cut + dt.timedelta(days=1)))
+    store = PartitionedFactStore(spark, f"{_folder(spark, 'full')}/fct_sales")
+    full = inc.full_load(store, head)
+    assert full.count() == inc.lines_by_run(head).count()
+    assert inc.merge_runs(store, raw, dates[-1]) is not None
+    assert store.runs().count() == 2
+    expected = replay_incremental(sf001, full_until=str(cut))
+    assert compare_rows(spark_rows(store.read()), expected) is None
