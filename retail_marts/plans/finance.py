@@ -171,3 +171,17 @@ OPEN_TICKETS_BY_ISSUE_TYPE_SQL = with_ctes(CORE_SQL, """
 SELECT issue_type, count(*) AS total_tickets, count(*) FILTER (WHERE is_open) AS open_tickets,
        CAST(count(*) FILTER (WHERE is_open) AS DOUBLE) / count(*) AS open_share
 FROM fct_support_tickets GROUP BY 1""")
+
+B2B_GROSS_MARGIN_SQL = with_ctes(CORE_SQL + [("mart", """
+SELECT CAST(created_at AS DATE) AS order_date, order_status, count(*) AS order_count,
+       CAST(sum(order_amount) AS DECIMAL(28,2)) AS gross_amount,
+       CAST(sum(CASE WHEN NOT (is_cancelled OR is_returned) THEN order_amount ELSE 0 END)
+            AS DECIMAL(28,2)) AS net_booked_amount,
+       count(*) FILTER (WHERE is_cancelled) AS cancelled_orders,
+       count(*) FILTER (WHERE is_returned) AS returned_orders
+FROM fct_orders GROUP BY 1, 2""")], """
+SELECT *, CAST(net_booked_amount AS DOUBLE) / nullif(CAST(gross_amount AS DOUBLE), 0) * 100.0
+         AS gross_margin_pct,
+       coalesce(CAST(net_booked_amount AS DOUBLE) / nullif(CAST(gross_amount AS DOUBLE), 0)
+                * 100.0 NOT BETWEEN 0 AND 100, false) AS margin_warning
+FROM mart""")
