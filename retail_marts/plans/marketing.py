@@ -172,9 +172,11 @@ def customer_revenue_aggregated_job(spark: SparkSession, location: str) -> DataF
 
 
 def customer_rfm_job(spark: SparkSession, location: str) -> DataFrame:
-    from retail_marts.operators.quality import check_not_null, check_unique
+    from retail_marts.operators.quality import check_not_null
     c = core(spark, location)
     dim = c.dim_customers()
+    # Scores are per distinct business key (distinct makes the key unique); a
+    # NULL key would be scored as a customer, so it stops the job.
     keys = dim.select("customer_business_key").distinct()
     if check_not_null(keys, "customer_business_key").limit(1).count():
         raise ValueError("customer_business_key holds NULL")
