@@ -8,6 +8,7 @@ from retail_marts.functions.columns import (
     line_revenue,
     non_blank_flag,
     not_in_flag,
+    open_flag,
     safe_ratio,
     status_flag,
     surrogate_key,
@@ -24,6 +25,7 @@ __all__ = [
     "non_blank_flag",
     "normalize_timestamp",
     "not_in_flag",
+    "open_flag",
     "safe_ratio",
     "status_flag",
     "surrogate_key",

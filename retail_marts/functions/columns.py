@@ -43,6 +43,12 @@ def not_in_flag(col: Column | str, values: Iterable[str]) -> Column:
     return F.when(F.lower(_col(col)).isin(list(values)), F.lit(False)).otherwise(F.lit(True))
 
 
+def open_flag(col: Column | str, closed_values: Iterable[str]) -> Column:
+    """Open unless the lower-cased status is one of ``closed_values`` (untrimmed);
+    NULL and unknown statuses count as open."""
+    return not_in_flag(col, closed_values)
+
+
 def safe_ratio(num: Column | str, den: Column | str) -> Column:
     """``num / den`` as double, NULL when the divisor is 0 or NULL."""
     return F.try_divide(_col(num).cast("double"), _col(den).cast("double"))

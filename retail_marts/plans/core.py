@@ -15,12 +15,13 @@ from pyspark.sql import functions as F
 from retail_marts.functions.columns import (
     line_revenue,
     non_blank_flag,
-    not_in_flag,
+    open_flag,
     status_flag,
     surrogate_key,
 )
 from retail_marts.operators.contracts import Contract
 from retail_marts.operators.dedup import latest_per_key
+from retail_marts.operators.joins import lookup_left_join
 from retail_marts.operators.nested import ITEM_FIELDS, explode_items, explode_json_items
 from retail_marts.plans.sqlref import with_ctes
 from retail_marts.plans.staging import STAGING_SQL, Staged, staged
@@ -118,9 +119,9 @@ def current_customers(stg_customers: DataFrame,
 def int_customers_enriched(stg_customers: DataFrame, stg_segments: DataFrame) -> DataFrame:
     """Current customers left-joined to segments on the exact segment code."""
     cur = current_customers(stg_customers)
-    seg = stg_segments.select(F.col("loyalty_segment_id").alias("_seg_id"),
-                              "loyalty_segment_description", "unit_threshold")
-    joined = cur.join(seg, cur["loyalty_segment"] == seg["_seg_id"], "left")
+    seg = stg_segments.select("loyalty_segment_id", "loyalty_segment_description",
+                              "unit_threshold")
+    joined = lookup_left_join(cur, seg, "loyalty_segment", "loyalty_segment_id")
     return joined.select(
         "customer_id", "customer_business_key", "customer_name", "loyalty_segment",
         "loyalty_segment_description", "unit_threshold", "region", "state", "city",
@@ -181,7 +182,7 @@ def fct_support_tickets(stg_tickets: DataFrame) -> DataFrame:
     """Tickets with ``is_open``: false only for closed or resolved (any case, untrimmed)."""
     return stg_tickets.select(
         "ticket_id", "ret_customer_id", "issue_type", "ticket_status", "created_at",
-        not_in_flag("ticket_status", CLOSED_TICKET_STATUSES).alias("is_open"))
+        open_flag("ticket_status", CLOSED_TICKET_STATUSES).alias("is_open"))
 
 
 class Core:

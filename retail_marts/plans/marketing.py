@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from retail_marts.functions.columns import conditional_count_distinct, safe_ratio
 from retail_marts.operators.aggregates import multi_count_distinct
+from retail_marts.operators.joins import fact_dim_join, snowflake_join
 from retail_marts.operators.ranking import count_below
 from retail_marts.plans.core import CORE_SQL, core
 from retail_marts.plans.sqlref import with_ctes
@@ -35,9 +36,9 @@ def mart_customer_loyalty(sales: DataFrame, customers: DataFrame) -> DataFrame:
     """By segment, segment description and region: distinct buyers and orders,
     units, revenue and average basket value."""
     pre = _per_customer_orders(sales)
-    cust = customers.select(F.col("customer_business_key").alias("_key"), "loyalty_segment",
+    cust = customers.select("customer_business_key", "loyalty_segment",
                             "loyalty_segment_description", "region")
-    joined = pre.join(cust, pre["customer_id"] == cust["_key"], "inner")
+    joined = fact_dim_join(pre, cust)
     out = multi_count_distinct(
         joined, ["loyalty_segment", "loyalty_segment_description", "region"],
         {"customer_count": "customer_id", "order_count": "order_number"},
@@ -52,12 +53,10 @@ def mart_segment_region_rollup(sales: DataFrame, customers: DataFrame,
     lifetime units meet their segment's threshold. Every joined combination
     counts, so repeated dimension or segment rows repeat a customer's revenue."""
     per_cust = sales.groupBy("customer_id").agg(F.sum("line_revenue").alias("_rev"))
-    cust = customers.select(F.col("customer_business_key").alias("_key"), "loyalty_segment",
-                            "region", "units_purchased")
-    seg = segments.select(F.col("loyalty_segment_id").alias("_seg"),
-                          F.col("unit_threshold").alias("_threshold"))
-    joined = (per_cust.join(cust, per_cust["customer_id"] == cust["_key"], "inner")
-              .join(seg, F.col("loyalty_segment") == F.col("_seg"), "left"))
+    cust = customers.select("customer_business_key", "loyalty_segment", "region",
+                            "units_purchased")
+    seg = segments.select("loyalty_segment_id", F.col("unit_threshold").alias("_threshold"))
+    joined = snowflake_join(per_cust, cust, seg)
     meets = F.coalesce(F.col("units_purchased") >= F.col("_threshold"), F.lit(False))
     return multi_count_distinct(
         joined, ["region"],
