@@ -202,6 +202,49 @@ def full_load(store: PartitionedFactStore, raw_sales: DataFrame) -> DataFrame:
     return stored
 
 
+def month_fingerprints(df: DataFrame) -> DataFrame:
+    """Per order month: row count and the sum of 64-bit row hashes.
+
+    Equal fingerprints mean equal multisets of rows up to a hash collision
+    (about 2^-64 per month); computed with one map-side-combined aggregate.
+    """
+    row_hash = F.xxhash64(*[F.col(c) for c in FCT_SALES.names]).cast("decimal(20,0)")
+    return df.groupBy(month_key("order_datetime").alias("m")).agg(
+        F.count(F.lit(1)).alias("n"), F.sum(row_hash).alias("h"))
+
+
+def reconcile_with_rebuild(store: PartitionedFactStore, rebuilt: DataFrame) -> list:
+    """Rewrite only the months of the stored fact whose rows differ from
+    ``rebuilt`` (months missing on one side included); returns those months.
+
+    The rewritten rows come from ``rebuilt`` alone, so no month is read while
+    it is replaced. The run log gets an entry with the new high-water mark.
+    """
+    stored = store.read()
+    new = month_fingerprints(rebuilt)
+    if stored is None:
+        months = [r[0] for r in new.select("m").collect()]
+    else:
+        old = month_fingerprints(stored)
+        pairs = old.alias("o").join(new.alias("n"), F.col("o.m").eqNullSafe(F.col("n.m")),
+                                    "full_outer")
+        same = (F.col("o.n").eqNullSafe(F.col("n.n")) & F.col("o.h").eqNullSafe(F.col("n.h")))
+        months = [r[0] for r in pairs.where(~same)
+                  .select(F.coalesce(F.col("o.m"), F.col("n.m"))).collect()]
+    if months:
+        keep = F.coalesce(month_key("order_datetime").isin([m for m in months if m is not None]),
+                          F.lit(False))
+        if None in months:
+            keep = keep | F.col("order_datetime").isNull()
+        store.write_months(enforce_contract(rebuilt.where(keep), FCT_SALES), months)
+        floor = F.lit(EMPTY_TARGET_FLOOR).cast("timestamp")
+        last = store.last_run()
+        now = store.read()
+        store.log_run(last, F.coalesce(now.select(F.max("order_datetime")).scalar(), floor),
+                      rebuilt.where(keep).count())
+    return months
+
+
 _PERIODS = {
     "day": lambda d: d,
     "month": lambda d: (d.year, d.month),
@@ -283,6 +326,16 @@ def fct_daily_revenue_refresh_job(spark: SparkSession, location: str) -> DataFra
     return daily.read()
 
 
+def fct_sales_reconcile_job(spark: SparkSession, location: str) -> DataFrame:
+    """Load incrementally, then repair the stored fact against a full rebuild,
+    rewriting only the months that differ."""
+    from retail_marts.plans.core import core
+    raw = RawTables(spark, location)("sales_orders")
+    store, _ = load_incrementally(spark, raw, job_folder(spark, "fct_sales_reconcile"))
+    reconcile_with_rebuild(store, core(spark, location).fct_sales())
+    return store.read()
+
+
 def fct_sales_rebuild_diff_job(spark: SparkSession, location: str) -> DataFrame:
     from retail_marts.operators.diff import multiset_diff
     from retail_marts.plans.core import core

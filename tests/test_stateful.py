@@ -139,3 +139,15 @@ def test_daily_loads_continue_from_a_full_load(spark, sf001):
     assert store.runs().count() == 2
     expected = replay_incremental(sf001, full_until=str(cut))
     assert compare_rows(spark_rows(store.read()), expected) is None
+
+
+def test_reconcile_rewrites_only_differing_months(spark, sf001):
+    from retail_marts.plans.core import FCT_SALES_SQL, core
+    from support import assert_matches_sql
+    raw = RawTables(spark, sf001)("sales_orders")
+    store, _ = inc.load_incrementally(spark, raw, _folder(spark, "reconcile"))
+    rebuilt = core(spark, sf001).fct_sales()
+    months = inc.reconcile_with_rebuild(store, rebuilt)
+    assert months
+    assert_matches_sql(store.read(), FCT_SALES_SQL, sf001)
+    assert inc.reconcile_with_rebuild(store, rebuilt) == []
