@@ -270,6 +270,10 @@ def commit_groups(dates: list[dt.date], per: str = "month") -> list[dt.date]:
     return out
 
 
+DAILY_REVENUE_SCHEMA = ("order_date date, order_count bigint, total_units bigint, "
+                        "total_revenue double, avg_order_value double")
+
+
 class DailyRevenueStore:
     """The stored daily revenue aggregate, refreshed after each fact commit."""
 
@@ -284,7 +288,10 @@ class DailyRevenueStore:
         """Recompute the touched dates from the whole current fact; keep the rest."""
         stored = self.read()
         current = fact.read(with_partition=True)
-        if stored is None:
+        if current is None:
+            # Nothing stored yet (the runs so far brought no lines): empty aggregate.
+            new = self.spark.createDataFrame([], DAILY_REVENUE_SCHEMA)
+        elif stored is None:
             new = fct_daily_revenue(current.drop(PARTITION))
         else:
             months = [m for m in result.touched_months if m is not None]

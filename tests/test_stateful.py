@@ -151,3 +151,16 @@ def test_reconcile_rewrites_only_differing_months(spark, sf001):
     assert months
     assert_matches_sql(store.read(), FCT_SALES_SQL, sf001)
     assert inc.reconcile_with_rebuild(store, rebuilt) == []
+
+
+def test_refresh_after_a_first_run_without_lines(spark, sf001):
+    # A made-up first day whose only order has an empty payload: the first run
+    # stores nothing, later runs filter on the 1900 floor.
+    raw = RawTables(spark, sf001)("sales_orders")
+    first = raw.limit(1).withColumn("_fivetran_synced", F.lit("2023-06-01 00:00:00").cast("timestamp")) \
+        .withColumn("ordered_products", F.array().cast(raw.schema["ordered_products"].dataType))
+    both = raw.unionByName(first)
+    store, daily = inc.load_incrementally(spark, both, _folder(spark, "empty_first"), per="year",
+                                          refresh_daily=True)
+    assert compare_rows(spark_rows(daily.read()),
+                        spark_rows(fct_daily_revenue(store.read()))) is None
