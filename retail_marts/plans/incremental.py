@@ -189,11 +189,12 @@ def full_load(store: PartitionedFactStore, raw_sales: DataFrame) -> DataFrame:
     """
     lines = enforce_contract(lines_by_run(raw_sales).drop(RUN), FCT_SALES)
     old = store.read(with_partition=True)
-    touched = [r[0] for r in lines.select(month_key("order_datetime")).distinct().collect()]
+    present = [r[0] for r in lines.select(month_key("order_datetime")).distinct().collect()]
+    touched = present
     if old is not None:
-        touched = sorted({*touched, *[r[0] for r in old.select(PARTITION).distinct().collect()]},
+        touched = sorted({*present, *[r[0] for r in old.select(PARTITION).distinct().collect()]},
                          key=lambda m: (m is None, m))
-    store.write_months(lines, touched)
+    store.write_months(lines, touched, present_months=present)
     stored = store.read()
     last = raw_sales.select(F.max(F.to_date("_fivetran_synced"))).first()[0]
     floor = F.lit(EMPTY_TARGET_FLOOR).cast("timestamp")
