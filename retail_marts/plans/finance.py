@@ -3,6 +3,8 @@ summaries, margins and the support backlog."""
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -104,6 +106,49 @@ def open_tickets_by_issue_type(tickets: DataFrame) -> DataFrame:
     return out.withColumn("open_share", safe_ratio("open_tickets", "total_tickets"))
 
 
+#: Evaluation day and window length of the account health view.
+HEALTH_AS_OF = dt.datetime(2026, 1, 2)
+HEALTH_WINDOW_DAYS = 90
+
+
+def b2b_account_health(accounts: DataFrame, orders: DataFrame, tickets: DataFrame,
+                       as_of=HEALTH_AS_OF, days: int = HEALTH_WINDOW_DAYS,
+                       backlog: int = 3) -> DataFrame:
+    """Per staged account: orders and cancellations or returns in the last
+    ``days`` before ``as_of`` and in the ``days`` before that, the two rates, the
+    open ticket backlog, and ``at_risk`` when the rate rose with at least two
+    cancellations or returns in the recent window, or the backlog reaches
+    ``backlog``. Orders and tickets are aggregated per account before the joins.
+    """
+    end = F.lit(as_of).cast("timestamp")
+    mid = F.lit(as_of - dt.timedelta(days=days)).cast("timestamp")
+    start = F.lit(as_of - dt.timedelta(days=2 * days)).cast("timestamp")
+    t = F.col("created_at")
+    recent = (t >= mid) & (t < end)
+    prior = (t >= start) & (t < mid)
+    lost = F.col("is_cancelled") | F.col("is_returned")
+    per_order = orders.groupBy("ret_customer_id").agg(
+        F.count_if(recent).alias("recent_orders"),
+        F.count_if(recent & lost).alias("recent_lost"),
+        F.count_if(prior).alias("prior_orders"),
+        F.count_if(prior & lost).alias("prior_lost"))
+    per_ticket = tickets.groupBy("ret_customer_id").agg(
+        F.count_if(F.col("is_open")).alias("open_tickets"))
+    out = (accounts.select("ret_customer_id", "company_name")
+           .join(per_order, "ret_customer_id", "left").join(per_ticket, "ret_customer_id", "left"))
+    zero = F.lit(0).cast("bigint")
+    out = out.select(
+        "ret_customer_id", "company_name",
+        *[F.coalesce(F.col(c), zero).alias(c) for c in
+          ("recent_orders", "recent_lost", "prior_orders", "prior_lost", "open_tickets")])
+    out = out.withColumn("recent_lost_rate", safe_ratio("recent_lost", "recent_orders")) \
+        .withColumn("prior_lost_rate", safe_ratio("prior_lost", "prior_orders"))
+    rising = F.coalesce(F.col("recent_lost_rate") > F.coalesce(F.col("prior_lost_rate"),
+                                                               F.lit(0.0)), F.lit(False))
+    return out.withColumn("at_risk", (rising & (F.col("recent_lost") >= 2))
+                          | (F.col("open_tickets") >= backlog))
+
+
 # ---------------------------------------------------------------- jobs
 
 def fct_daily_revenue_job(spark: SparkSession, location: str) -> DataFrame:
@@ -123,6 +168,11 @@ def b2b_account_summary_job(spark: SparkSession, location: str) -> DataFrame:
     return b2b_account_summary(c.stg.ret_customers(), c.fct_orders(), c.fct_support_tickets())
 
 
+def b2b_account_health_job(spark: SparkSession, location: str) -> DataFrame:
+    c = core(spark, location)
+    return b2b_account_health(c.stg.ret_customers(), c.fct_orders(), c.fct_support_tickets())
+
+
 def open_tickets_by_issue_type_job(spark: SparkSession, location: str) -> DataFrame:
     return open_tickets_by_issue_type(core(spark, location).fct_support_tickets())
 
@@ -185,3 +235,29 @@ SELECT *, CAST(net_booked_amount AS DOUBLE) / nullif(CAST(gross_amount AS DOUBLE
        coalesce(CAST(net_booked_amount AS DOUBLE) / nullif(CAST(gross_amount AS DOUBLE), 0)
                 * 100.0 NOT BETWEEN 0 AND 100, false) AS margin_warning
 FROM mart""")
+
+B2B_ACCOUNT_HEALTH_SQL = with_ctes(CORE_SQL + [
+    ("o", """
+SELECT ret_customer_id,
+       count(*) FILTER (WHERE created_at >= TIMESTAMP '2025-10-04' AND created_at < TIMESTAMP '2026-01-02') AS recent_orders,
+       count(*) FILTER (WHERE created_at >= TIMESTAMP '2025-10-04' AND created_at < TIMESTAMP '2026-01-02'
+                          AND (is_cancelled OR is_returned)) AS recent_lost,
+       count(*) FILTER (WHERE created_at >= TIMESTAMP '2025-07-06' AND created_at < TIMESTAMP '2025-10-04') AS prior_orders,
+       count(*) FILTER (WHERE created_at >= TIMESTAMP '2025-07-06' AND created_at < TIMESTAMP '2025-10-04'
+                          AND (is_cancelled OR is_returned)) AS prior_lost
+FROM fct_orders GROUP BY 1"""),
+    ("t", "SELECT ret_customer_id, count(*) FILTER (WHERE is_open) AS open_tickets "
+          "FROM fct_support_tickets GROUP BY 1"),
+    ("h", """
+SELECT a.ret_customer_id, a.company_name,
+       coalesce(o.recent_orders, 0) AS recent_orders, coalesce(o.recent_lost, 0) AS recent_lost,
+       coalesce(o.prior_orders, 0) AS prior_orders, coalesce(o.prior_lost, 0) AS prior_lost,
+       coalesce(t.open_tickets, 0) AS open_tickets
+FROM stg_ret_customers a LEFT JOIN o USING (ret_customer_id) LEFT JOIN t USING (ret_customer_id)"""),
+], """
+SELECT *, CAST(recent_lost AS DOUBLE) / nullif(recent_orders, 0) AS recent_lost_rate,
+       CAST(prior_lost AS DOUBLE) / nullif(prior_orders, 0) AS prior_lost_rate,
+       (coalesce(CAST(recent_lost AS DOUBLE) / nullif(recent_orders, 0)
+                 > coalesce(CAST(prior_lost AS DOUBLE) / nullif(prior_orders, 0), 0.0), false)
+        AND recent_lost >= 2) OR open_tickets >= 3 AS at_risk
+FROM h""")
