@@ -46,3 +46,18 @@ def test_metrics_pre_aggregate_lines_before_the_join(spark, sf001):
     p = plan(semantic.metrics_by_region_job(spark, sf001))
     join_at = p.find("Join")
     assert join_at > 0 and "partial_sum" in p[join_at:]
+
+
+def test_incremental_window_on_sync_time_reaches_the_scan(spark, sf001):
+    import datetime as dt
+
+    from pyspark.sql import functions as F
+
+    from retail_marts.plans.incremental import lines_by_run
+    from retail_marts.sources.raw import RawTables
+    raw = RawTables(spark, sf001)("sales_orders")
+    window = F.col("_fivetran_synced") < F.lit(dt.datetime(2025, 1, 1))
+    p = plan(lines_by_run(raw.where(window)))
+    pushed = p.split("PushedFilters: [")[1]
+    # The plan text shortens long filter lists, so look for the leading entries.
+    assert "LessThan(_fivetran_synced" in pushed and "Not(EqualNullSafe" in pushed
