@@ -22,6 +22,7 @@ from retail_marts.operators.joins import fact_dim_join, snowflake_join
 from retail_marts.operators.ranking import count_below
 from retail_marts.plans.core import CORE_SQL, core
 from retail_marts.plans.sqlref import with_ctes
+from retail_marts.session import shared_root
 
 RFM_AS_OF = dt.datetime(2026, 1, 2)
 
@@ -102,6 +103,11 @@ def customer_rfm(sales: DataFrame, customers: DataFrame, as_of=RFM_AS_OF) -> Dat
     # Keys where "smaller (NULL smallest) is worse".
     base = base.select("*", (-F.col("recency_days")).alias("_rk"),
                        F.col("frequency").alias("_fk"), F.col("monetary").alias("_mk"))
+    # The three scores and the row count each read the per-customer measures;
+    # storing them once (one row per customer) in the shared checkpoint folder
+    # spares three more passes over the sales fact.
+    shared_root(base.sparkSession)
+    base = base.checkpoint(eager=True)
     n = base.select(F.count(F.lit(1))).scalar()
     ranked = count_below(count_below(count_below(base, "_rk", "_br"), "_fk", "_bf"), "_mk", "_bm")
     ranked = ranked.withColumn("_n", n)
