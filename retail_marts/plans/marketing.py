@@ -125,20 +125,24 @@ def loyalty_cohort_revenue(sales: DataFrame, customers: DataFrame,
     """Cohorts by first purchase month with cumulative revenue over months 0 to ``months``.
 
     Lines are first summed per (customer, month); a customer's cohort is its
-    earliest month. Revenue per (cohort, month) then accumulates with a running
-    window over at most a few hundred months per cohort.
+    earliest month, and it has exactly one row in that month. Revenue per (cohort,
+    month) then accumulates with a running window over at most a few hundred
+    months per cohort.
     """
     keys = customers.select(F.col("customer_business_key").alias("customer_id")).distinct()
     dated = sales.where(F.col("order_datetime").isNotNull()).join(keys, "customer_id", "left_semi")
     monthly = dated.groupBy("customer_id", F.trunc(F.col("order_datetime").cast("date"), "month")
                             .alias("month")).agg(F.sum("line_revenue").alias("_rev"))
-    first = monthly.groupBy("customer_id").agg(F.min("month").alias("cohort_month"))
-    per_cust = monthly.join(first, "customer_id")
+    # The cohort is found on the small (customer, month) aggregate, and the cohort
+    # sizes come from the same rows, so the sales fact is read once.
+    per_cust = monthly.withColumn(
+        "cohort_month", F.min("month").over(Window.partitionBy("customer_id")))
     offset = F.months_between(F.col("month"), F.col("cohort_month")).cast("int")
     cohort_rev = (per_cust.where(offset <= months)
                   .groupBy("cohort_month", offset.alias("month_offset"))
                   .agg(F.sum("_rev").alias("_rev")))
-    sizes = first.groupBy("cohort_month").agg(F.count(F.lit(1)).alias("cohort_customers"))
+    sizes = (per_cust.where(F.col("month") == F.col("cohort_month"))
+             .groupBy("cohort_month").agg(F.count(F.lit(1)).alias("cohort_customers")))
     grid = sizes.select("cohort_month", "cohort_customers",
                         F.explode(F.sequence(F.lit(0), F.lit(months))).alias("month_offset"))
     filled = grid.join(cohort_rev, ["cohort_month", "month_offset"], "left")
