@@ -11,17 +11,22 @@ from retail_marts.session import job_folder
 TEXT_KEY = "_text_key"
 
 
-def stored(df: DataFrame, name: str) -> DataFrame:
+#: Files for a work table whose number of rows has a bound.
+FEW_FILES = 8
+
+
+def stored(df: DataFrame, name: str, bounded: bool = False) -> DataFrame:
     """``df`` written once below the folder in ``spark.checkpoint.dir`` and read back.
 
     Later steps then start from files that every executor can read, so a lost
     executor costs no recomputation of what came before, and the planner knows the
     table's real size when it chooses between broadcasting and shuffling. Like
-    Spark's own checkpoints the files stay until the folder is cleared.
+    Spark's own checkpoints the files stay until the folder is cleared. ``bounded`` says
+    that the table stays small on any input; it then gets a few files instead of one for each task.
     """
     spark = df.sparkSession
     path = job_folder(spark, f"work/{name}")
-    df.write.parquet(path)
+    (df.coalesce(FEW_FILES) if bounded else df).write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
 
 

@@ -14,33 +14,36 @@ from pyspark.sql import functions as F
 from retail_marts.llm.common import stored
 
 
-def _shortened(parents: DataFrame) -> DataFrame:
-    """``parents`` (node, parent) with every node pointing at its root."""
+def _roots(parents: DataFrame) -> DataFrame:
+    """``parents`` (node, parent) with every node pointing at its root; each pass climbs up to three steps."""
     while True:
-        up = parents.select(F.col("node").alias("_n"), F.col("parent").alias("_up"))
-        parents = stored(parents.join(up, parents["parent"] == up["_n"], "left")
-                         .select("node", F.coalesce("_up", "parent").alias("parent"),
-                                 (F.col("_up") < F.col("parent")).alias("moved")), "parents")
+        climbed = parents
+        for step in range(3):
+            up = parents.select(F.col("node").alias("_n"), F.col("parent").alias("_up"))
+            climbed = (climbed.join(up, climbed["parent"] == up["_n"], "left")
+                       .select("node", F.coalesce("_up", "parent").alias("parent"),
+                               F.coalesce(F.col("_up") < F.col("parent"), F.lit(False)).alias("moved")))
+        parents = stored(climbed, "roots")
         if parents.where("moved").isEmpty():
             return parents.select("node", "parent")
 
 
 def connected_components(links: DataFrame) -> DataFrame:
     """(node, component) for every node of ``links`` (a, b): ``component`` is the
-    smallest node that can be reached. Repeated links and links of a node with itself
-    are harmless; no links give an empty table."""
+    smallest node that can be reached. Nodes can be of any type that has an order. Repeated
+    links and links of a node with itself are harmless; no links give an empty table."""
     nodes = links.select(F.explode(F.array("a", "b")).alias("node")).distinct()
-    parents = stored(nodes.select("node", F.col("node").alias("parent")), "parents")
+    parents = None
     while True:
+        links = links.where("a <> b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
+        hooks = links.groupBy(F.col("b").alias("_b")).agg(F.min("a").alias("_to"))
+        before = nodes.select("node", F.col("node").alias("parent")) if parents is None else parents
+        hooked = stored(before.join(hooks, before["node"] == hooks["_b"], "left")
+                        .select("node", F.coalesce("_to", "parent").alias("parent")), "hooked")
+        parents = _roots(hooked)
         of_a = parents.select(F.col("node").alias("_a"), F.col("parent").alias("a"))
         of_b = parents.select(F.col("node").alias("_b"), F.col("parent").alias("b"))
         half = links.withColumnsRenamed({"a": "_a", "b": "_b"}).join(of_a, "_a").select("a", "_b")
-        open_links = (half.join(of_b, "_b").where("a <> b")
-                      .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
-        links = stored(open_links, "links")
+        links = stored(half.join(of_b, "_b").select("a", "b").where("a <> b").distinct(), "links")
         if links.isEmpty():
             return parents.withColumnRenamed("parent", "component")
-        hooks = stored(links.groupBy("b").agg(F.min("a").alias("_to")), "hooks")
-        parents = _shortened(stored(
-            parents.join(hooks, parents["node"] == hooks["b"], "left")
-            .select("node", F.coalesce("_to", "parent").alias("parent")), "parents"))

@@ -41,7 +41,7 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     # Lower-casing A to Z keeps the length, and texts that agree after it agree after lower().
     prefix = F.xxhash64(F.lower(F.substring("_text", 1, PREFIX_CHARS))).alias("_prefix")
     lengths = stored(keyed.groupBy("_length").count().where("count > 1").select("_length"),
-                     "repeated_lengths")
+                     "repeated_lengths", bounded=True)  # no more rows than the longest text has bytes
     suspects = stored(keyed.join(lengths, "_length", "left_semi").groupBy("_length", prefix)
                       .count().where("count > 1").select("_length", "_prefix", F.lit(True).alias("_suspect")),
                       "repeated_prefixes")

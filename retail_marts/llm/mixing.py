@@ -65,7 +65,8 @@ def running_total(rows: DataFrame, group: list[str], range_col: str, order: list
     sums = rows.groupBy(*group, range_col).agg(F.sum(value).alias("_sum"))
     earlier = Window.partitionBy(*group).orderBy(range_col).rowsBetween(Window.unboundedPreceding, -1)
     starts = stored(sums.select(*(F.col(c).alias(f"_{c}") for c in [*group, range_col]),
-                                F.coalesce(F.sum("_sum").over(earlier), F.lit(0)).alias("_start")), "range_starts")
+                                F.coalesce(F.sum("_sum").over(earlier), F.lit(0)).alias("_start")), "range_starts",
+                    bounded=True)
     within = Window.partitionBy(*group, range_col).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     local = rows.withColumn("_local", F.sum(value).over(within))
     same = local[range_col] == starts[f"_{range_col}"]
@@ -75,21 +76,14 @@ def running_total(rows: DataFrame, group: list[str], range_col: str, order: list
             .select(*rows.columns, out))
 
 
-def mix_sources(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source",
-                seed: int = 0) -> DataFrame:
-    """How often the mix uses each document: the id, ``_text_key``, ``source``, ``size``,
-    ``source_size``, ``target`` (of the source) and ``uses`` (0, 1 or 2), for each
-    row of ``docs``.
-
-    A NULL source is a source of its own, the last one; a NULL text has size 0. Rows alike in id,
-    source and text are used equally often. The order comes from hashes of id and text, so
-    reruns agree. An empty table gives an empty result; other columns are ignored.
-    """
+def _uses(docs: DataFrame, id_col: str, text_col: str, source_col: str, seed: int) -> DataFrame:
+    """How often the mix uses the rows that are alike in id, text and source, with their number in ``copies``."""
     rows = docs.select(F.col(id_col).alias("id"), text_key(text_col).alias(TEXT_KEY),
                        F.col(source_col).alias("source"), word_count(F.col(text_col)).alias("size"))
     units = stored(rows.groupBy("id", TEXT_KEY, "source", "size").agg(F.count(F.lit(1)).alias("copies"))
                    .withColumn("words", F.col("size") * F.col("copies")), "sized")
-    targets = stored(source_targets(units.groupBy("source").agg(F.sum("words").alias("source_size"))), "targets")
+    targets = stored(source_targets(units.groupBy("source").agg(F.sum("words").alias("source_size"))), "targets",
+                     bounded=True)
     target = targets.select(F.col("source").alias("_source"), "source_size", "target")
     known = units.join(target, units["source"].eqNullSafe(target["_source"])).drop("_source")
 
@@ -104,18 +98,29 @@ def mix_sources(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     timed = timed.withColumn("range", F.floor(F.col("finish") * ranges))
     served = running_total(timed, [], "range", ["finish", "source", "id", TEXT_KEY, "turn"], "words", "served")
     budget = targets.agg(F.sum("target")).first()[0] or 0.0
-    uses = (served.groupBy("id", TEXT_KEY, "source", "size", "copies", "source_size", "target")
+    return (served.groupBy("id", TEXT_KEY, "source", "size", "copies", "source_size", "target")
             .agg(F.sum((F.col("served") <= budget).cast("int")).alias("uses")))
-    return uses.select(F.col("id").alias(id_col), TEXT_KEY, "source", "size", "source_size", "target", "uses",
-                       F.explode(F.sequence(F.lit(1).cast("long"), "copies")).alias("_copy")).drop("_copy")
+
+
+def mix_sources(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source",
+                seed: int = 0) -> DataFrame:
+    """How often the mix uses each document: the id, ``source``, ``size``, ``source_size``,
+    ``target`` (of the source) and ``uses`` (0, 1 or 2), for each row of ``docs``.
+
+    A NULL source is a source of its own, the last one; a NULL text has size 0. Rows alike in id,
+    source and text are used equally often. The order comes from hashes of id and text, so
+    reruns agree. An empty table gives an empty result; other columns are ignored.
+    """
+    return _uses(docs, id_col, text_col, source_col, seed).select(
+        F.col("id").alias(id_col), "source", "size", "source_size", "target", "uses",
+        F.explode(F.sequence(F.lit(1).cast("long"), "copies")).alias("_copy")).drop("_copy")
 
 
 def mixed_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                    source_col: str = "source") -> DataFrame:
+                    source_col: str = "source", seed: int = 0) -> DataFrame:
     """The mix itself: rows of ``docs``, columns unchanged, each as often as the mix uses it."""
-    used = stored(mix_sources(docs, id_col, text_col, source_col).where("uses > 0")
-                  .select(F.col(id_col).alias("_id"), F.col(TEXT_KEY).alias("_key"), F.col("source").alias("_source"),
-                          "uses").distinct(), "uses")
+    used = _uses(docs, id_col, text_col, source_col, seed).where("uses > 0").select(
+        F.col("id").alias("_id"), F.col(TEXT_KEY).alias("_key"), F.col("source").alias("_source"), "uses")
     key = free_name(docs, "_key_of_text")
     keyed = docs.withColumn(key, text_key(text_col))
     same = (keyed[id_col].eqNullSafe(used["_id"]) & (keyed[key] == used["_key"])

@@ -167,7 +167,8 @@ def fingerprint_links(distinct: DataFrame, max_bits: int = MAX_BITS, part_rows:
     dealt = distinct.select("bits", F.inline(blocks))
     cells = stored(dealt.groupBy("block", "value").agg(F.count(F.lit(1)).alias("_n")).where("_n > 1")
                    .select(F.col("block").alias("_block"), F.col("value").alias("_value"),
-                           F.ceil(F.col("_n") / part_rows).alias("_parts"), "_n"), "cells")
+                           F.ceil(F.col("_n") / part_rows).alias("_parts"), "_n"), "cells",
+                   bounded=True)  # one row for each value of a block
     rows = cells.agg(F.sum(F.col("_n") * F.col("_parts"))).first()[0] or 0
     calls = rows // CALL_ROWS + 1  # cells that one call searches together
 
@@ -205,14 +206,13 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
                            F.col("_row").alias("row")))
     distinct = stored(rows.groupBy("bits").agg(first.alias("first")), "distinct_fingerprints")
     links = stored(fingerprint_links(distinct.select("bits"), max_bits).distinct(), "fingerprint_links")
-    found = connected_components(links)
-    joined = distinct.join(found, distinct["bits"] == found["node"], "left")
-    joined = stored(joined.select(F.col("bits").alias("_bits"), "first",
-                                  F.coalesce("component", "bits").alias("_component")), "components")
-    smallest = stored(joined.groupBy(F.col("_component").alias("_c")).agg(F.min("first").alias("_first")),
-                      "component_ids")
-    groups = stored(joined.join(smallest, joined["_component"] == smallest["_c"])
-                    .select("_bits", "_first"), "groups")
+    # Nodes are named by their first row, so the smallest name in a component holds its smallest id.
+    of_a = distinct.select(F.col("bits").alias("a"), F.col("first").alias("first_a"))
+    of_b = distinct.select(F.col("bits").alias("b"), F.col("first").alias("first_b"))
+    found = connected_components(stored(links.join(of_a, "a").join(of_b, "b").select(
+        F.col("first_a").alias("a"), F.col("first_b").alias("b")), "row_links"))
+    groups = stored(distinct.join(found, distinct["first"] == found["node"], "left").select(
+        F.col("bits").alias("_bits"), F.coalesce("component", "first").alias("_first")), "groups")
     return (rows.join(groups, rows["bits"] == groups["_bits"])
             .select(id_col, TEXT_KEY, "bits", F.col("_first.id").alias("component_id"),
                     (F.col("_row") == F.col("_first.row")).alias("kept")))
