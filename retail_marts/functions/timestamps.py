@@ -8,6 +8,8 @@ pure Column expression, so it runs vectorised inside the scan's codegen stage.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -70,3 +72,13 @@ def classify_time_text(col: Column | str) -> Column:
         .when(c.rlike(r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}(\.\d+)?$"), F.lit("iso_space"))
         .otherwise(F.lit("other"))
     )
+
+
+def utc_instant(value: dt.datetime | dt.date | str) -> Column:
+    """A timestamp literal that doesn't depend on the time zone of the Python process:
+    a value without a zone is UTC. Text is cast as it is."""
+    if isinstance(value, dt.datetime):
+        value = (value if value.tzinfo else value.replace(tzinfo=dt.timezone.utc)).isoformat(" ")
+    elif isinstance(value, dt.date):
+        value = f"{value.isoformat()} 00:00:00+00:00"
+    return F.lit(value).cast("timestamp")

@@ -16,6 +16,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from retail_marts.functions.timestamps import utc_instant
+
 REPORT_SCHEMA = T.StructType([
     T.StructField("table_name", T.StringType()),
     T.StructField("column_name", T.StringType()),
@@ -200,7 +202,7 @@ def source_freshness(sources: Mapping[str, DataFrame], loaded_at: str,
     ``pass`` up to ``warn_after``, ``warn`` up to ``error_after``, else ``error``.
     An empty source has NULL age and status ``error``.
     """
-    as_of_col = F.lit(as_of).cast("timestamp")
+    as_of_col = utc_instant(as_of)
     warn_h = warn_after.total_seconds() / 3600.0
     error_h = error_after.total_seconds() / 3600.0
     parts = []

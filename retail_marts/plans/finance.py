@@ -8,6 +8,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from retail_marts.functions.timestamps import utc_instant
 from retail_marts.functions.columns import date_bucket, safe_ratio
 from retail_marts.operators.aggregates import group_sum_count
 from retail_marts.plans.core import CORE_SQL, core
@@ -120,9 +121,9 @@ def b2b_account_health(accounts: DataFrame, orders: DataFrame, tickets: DataFram
     cancellations or returns in the recent window, or the backlog reaches
     ``backlog``. Orders and tickets are aggregated per account before the joins.
     """
-    end = F.lit(as_of).cast("timestamp")
-    mid = F.lit(as_of - dt.timedelta(days=days)).cast("timestamp")
-    start = F.lit(as_of - dt.timedelta(days=2 * days)).cast("timestamp")
+    end = utc_instant(as_of)
+    mid = utc_instant(as_of - dt.timedelta(days=days))
+    start = utc_instant(as_of - dt.timedelta(days=2 * days))
     t = F.col("created_at")
     recent = (t >= mid) & (t < end)
     prior = (t >= start) & (t < mid)

@@ -17,6 +17,7 @@ scheduled run is the one-day case.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -63,8 +64,8 @@ def _materialize(df: DataFrame, path: str) -> DataFrame:
 
 
 def merge_runs(store: PartitionedFactStore, raw_sales: DataFrame, last_run: dt.date,
-               first_run: dt.date | None = None, track_dates: bool = False
-               ) -> MergeResult | None:
+               first_run: dt.date | None = None, track_dates: bool = False,
+               before_log: Callable[[MergeResult], None] | None = None) -> MergeResult | None:
     """Apply every daily run after the store's last run up to ``last_run`` in one
     commit. Returns None when there is nothing to do (already applied).
 
@@ -73,8 +74,19 @@ def merge_runs(store: PartitionedFactStore, raw_sales: DataFrame, last_run: dt.d
     nothing is recomputed and the rewrite of a month never depends on the
     files it replaces. With ``track_dates`` the result lists the order dates
     of every inserted or removed line, for refreshing date aggregates.
+
+    ``before_log`` is called with the result before the run is logged as done.
+    After a stop, the next call first finishes the rewrite that was under way,
+    ``before_log`` included.
     """
     done = store.last_run()
+    planned = store.planned_write()
+    if planned is not None and (done is None or planned["run"] > done.toordinal()):
+        result = _commit_planned(store, planned["run"], planned["months"], planned["content"],
+                                 track_dates, before_log)
+        done = result.last_run
+        if done >= last_run:
+            return result
     if done is not None and done >= last_run:
         return None
     work = f"{store.path}/_work"
@@ -108,12 +120,11 @@ def merge_runs(store: PartitionedFactStore, raw_sales: DataFrame, last_run: dt.d
     winners = (incoming.join(latest, KEY).where(F.col(RUN) == F.col("_win"))
                .drop("_win", RUN))
     winners = _materialize(enforce_contract(winners, FCT_SALES), f"{work}/winners")
-    merged = winners.count()
 
     stored = store.read(with_partition=True)
     removed_dates = None
     if stored is None:
-        content = winners
+        content = "winners"
         touched = [r[0] for r in winners.select(month_key("order_datetime")).distinct().collect()]
     else:
         keys = winners.select(KEY).distinct()
@@ -130,19 +141,36 @@ def merge_runs(store: PartitionedFactStore, raw_sales: DataFrame, last_run: dt.d
         if None in touched:
             in_touched = in_touched | F.col(PARTITION).isNull()
         kept = stored.where(in_touched).join(keys, KEY, "left_anti").drop(PARTITION)
-        content = _materialize(kept.unionByName(winners), f"{work}/content")
-    touched_dates = None
+        content = "content"
+        _materialize(kept.unionByName(winners), f"{work}/{content}")
     if track_dates:
         win_dates = winners.select(
             F.col("order_datetime").cast("date").alias("order_date")).distinct()
-        touched_dates = (win_dates if removed_dates is None
-                         else win_dates.unionByName(removed_dates).distinct())
+        _materialize(win_dates if removed_dates is None
+                     else win_dates.unionByName(removed_dates).distinct(), f"{work}/touched_dates")
+    store.plan_write(last_run.toordinal(), touched, content)
+    return _commit_planned(store, last_run.toordinal(), touched, content, track_dates, before_log)
+
+
+def _commit_planned(store: PartitionedFactStore, run: int, months: list, content: str,
+                    track_dates: bool, before_log: Callable[[MergeResult], None] | None
+                    ) -> MergeResult:
+    """Replace the planned months from the work folder and log the run; may be repeated."""
+    spark, work = store.spark, f"{store.path}/_work"
+    merged = spark.read.parquet(f"{work}/winners").count()
     if merged:
-        store.write_months(enforce_contract(content, FCT_SALES), touched)
-    new_mark = per_run.select(F.max("_mx")).scalar()
-    mark = F.coalesce(F.greatest(new_mark, hwm0) if hwm0 is not None else new_mark, floor)
-    store.log_run(last_run, mark, merged)
-    return MergeResult(last_run, merged, touched_dates, touched)
+        store.write_months(enforce_contract(spark.read.parquet(f"{work}/{content}"), FCT_SALES),
+                           months)
+    dates = spark.read.parquet(f"{work}/touched_dates") if track_dates else None
+    result = MergeResult(dt.date.fromordinal(run), merged, dates, months)
+    if before_log is not None:
+        before_log(result)
+    old_mark = store.high_water_mark()
+    mark = spark.read.parquet(f"{work}/lines").select(F.max("order_datetime")).scalar()
+    store.log_run(result.last_run, F.coalesce(
+        mark if old_mark is None else F.greatest(mark, old_mark),
+        F.lit(EMPTY_TARGET_FLOOR).cast("timestamp")), merged)
+    return result
 
 
 def promo_code(promo_info: str = "promo_info"):
@@ -313,9 +341,8 @@ def load_incrementally(spark: SparkSession, raw_sales: DataFrame, folder: str,
     store = PartitionedFactStore(spark, f"{folder}/fct_sales")
     daily = DailyRevenueStore(spark, f"{folder}/fct_daily_revenue")
     for last in commit_groups(run_dates(raw_sales), per):
-        result = merge_runs(store, raw_sales, last, track_dates=refresh_daily)
-        if result is not None and refresh_daily:
-            daily.refresh(store, result)
+        merge_runs(store, raw_sales, last, track_dates=refresh_daily,
+                   before_log=(lambda result: daily.refresh(store, result)) if refresh_daily else None)
     return store, daily
 
 

@@ -16,6 +16,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from retail_marts.functions.timestamps import utc_instant
 from retail_marts.functions.columns import conditional_count_distinct, safe_ratio
 from retail_marts.operators.aggregates import multi_count_distinct
 from retail_marts.operators.joins import fact_dim_join, snowflake_join
@@ -88,7 +89,7 @@ def customer_rfm(sales: DataFrame, customers: DataFrame, as_of=RFM_AS_OF) -> Dat
     on that measure, found with :func:`count_below` (no global window). Worse
     means greater or NULL recency, smaller frequency, smaller or NULL monetary.
     """
-    as_of_ts = F.lit(as_of).cast("timestamp")
+    as_of_ts = utc_instant(as_of)
     keys = customers.select("customer_business_key").distinct()
     per = (sales.where(F.col("order_datetime") < as_of_ts).groupBy("customer_id").agg(
         F.max("order_datetime").alias("_last"),

@@ -10,7 +10,7 @@ from pyspark.sql import types as T
 
 from retail_marts.functions.timestamps import normalize_timestamp_of
 from retail_marts.operators.cleaning import cast_rename, drop_soft_deleted
-from retail_marts.operators.nested import ITEM_SCHEMA
+from retail_marts.operators.nested import ITEM_SCHEMA, json_text_schema
 from retail_marts.plans.sqlref import with_ctes
 from retail_marts.sources.raw import RawTables
 from retail_marts.sources.sinks import view_sink
@@ -98,7 +98,9 @@ def typed_payload(raw: DataFrame, col: str = "ordered_products"):
     """The payload column with its declared type, whether it lands nested or as JSON text."""
     dtype = raw.schema[col].dataType
     if isinstance(dtype, T.StringType):
-        return F.from_json(F.col(col), ITEM_SCHEMA)
+        # Fields are read as text first, so that quoted numbers keep their values.
+        fields = {f.name: (f.name, "string") for f in ITEM_SCHEMA.elementType}
+        return F.from_json(F.col(col), json_text_schema(fields)).cast(ITEM_SCHEMA)
     return F.col(col).cast(ITEM_SCHEMA)
 
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 from retail_marts.operators.contracts import Contract, check_contract, enforce_contract
+from retail_marts.session import job_folder
 
 
 def view_sink(df: DataFrame, name: str) -> DataFrame:
@@ -37,6 +38,10 @@ def table_sink(df: DataFrame, path: str, contract: Contract | None = None,
     Running it again with the same input gives the same table. ``precheck``
     also counts NULLs in required columns before writing (one extra pass) and
     refuses the write without starting it.
+
+    Where a table is stored already, the new one is first written in full to
+    the shared work folder, so that a breach or a failed job leaves the old
+    table as it was.
     """
     if contract is not None and precheck:
         check_contract(df, contract)
@@ -46,11 +51,15 @@ def table_sink(df: DataFrame, path: str, contract: Contract | None = None,
         description = description or contract.description
     if comments:
         df = with_comments(df, comments)
+    spark = df.sparkSession
+    if read_if_exists(spark, path) is not None:
+        candidate = job_folder(spark, "candidate")
+        df.write.parquet(candidate)
+        df = spark.read.parquet(candidate)
     writer = df.write.mode("overwrite")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
-    spark = df.sparkSession
     if name:
         spark.sql(f"DROP TABLE IF EXISTS {name}")
         spark.catalog.createTable(name, path=path, source="parquet",
