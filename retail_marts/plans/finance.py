@@ -11,8 +11,11 @@ from pyspark.sql import functions as F
 from retail_marts.functions.timestamps import utc_instant
 from retail_marts.functions.columns import date_bucket, safe_ratio
 from retail_marts.operators.aggregates import group_sum_count
+from retail_marts.operators.cleaning import drop_soft_deleted
+from retail_marts.operators.dedup import latest_per_key
 from retail_marts.plans.core import CORE_SQL, core
 from retail_marts.plans.sqlref import with_ctes
+from retail_marts.sources.raw import source_scan
 
 DAILY_REVENUE_COLUMNS = ("order_date", "order_count", "total_units", "total_revenue",
                          "avg_order_value")
@@ -39,35 +42,50 @@ def fct_daily_revenue(sales: DataFrame) -> DataFrame:
     return daily_revenue(with_order_date(sales))
 
 
-def mart_b2b_orders(orders: DataFrame) -> DataFrame:
+def mart_b2b_orders(orders: DataFrame, also_sum: tuple[str, ...] = ()) -> DataFrame:
     """By order date and raw status text: counts, gross and net booked amounts
-    (cancelled and returned orders add 0 to net), cancellations and returns."""
+    (cancelled and returned orders add 0 to net), cancellations and returns.
+    The amounts in ``also_sum`` are summed too, under their own names."""
     excluded = F.col("is_cancelled") | F.col("is_returned")
     flagged = orders.select(
         date_bucket("created_at").alias("order_date"), "order_status", "order_amount",
         F.when(~excluded, F.col("order_amount")).otherwise(F.lit(0)).alias("_net"),
-        F.col("is_cancelled").cast("int").alias("_c"), F.col("is_returned").cast("int").alias("_r"))
+        F.col("is_cancelled").cast("int").alias("_c"), F.col("is_returned").cast("int").alias("_r"),
+        *also_sum)
     out = group_sum_count(flagged, ["order_date", "order_status"],
                           {"gross_amount": "order_amount", "_net": "_net",
-                           "cancelled_orders": "_c", "returned_orders": "_r"},
+                           "cancelled_orders": "_c", "returned_orders": "_r",
+                           **{c: c for c in also_sum}},
                           count_as="order_count")
     return out.select("order_date", "order_status", "order_count", "gross_amount",
                       F.col("_net").cast("decimal(28,2)").alias("net_booked_amount"),
                       F.col("cancelled_orders").cast("bigint"),
-                      F.col("returned_orders").cast("bigint"))
+                      F.col("returned_orders").cast("bigint"),
+                      *(F.col(c).cast("decimal(28,2)") for c in also_sum))
 
 
-def b2b_gross_margin(b2b_mart: DataFrame, warn_low: float = 0.0,
+def b2b_gross_margin(orders: DataFrame, costs: DataFrame, warn_low: float = 0.0,
                      warn_high: float = 100.0) -> DataFrame:
-    """The B2B order mart plus ``gross_margin_pct`` = net booked / gross * 100 and
-    ``margin_warning`` when the percentage is outside ``[warn_low, warn_high]``.
-
-    The mart holds booked amounts but no costs, so the margin is the share of
-    gross bookings that stays booked after cancellations and returns.
+    """The B2B order mart plus ``costed_amount`` and ``cost_of_goods``, the amounts and
+    costs of its booked orders for which both are known, ``gross_margin_pct``, the share
+    of that amount left after costs, and ``margin_warning`` when it is outside
+    ``[warn_low, warn_high]``.
+
+    Cancelled and returned orders have no margin, nor have orders without a cost; where a
+    group has no other orders the percentage is NULL and doesn't warn. ``costs`` are raw
+    rows; of several for one order the newest counts.
     """
-    pct = safe_ratio("net_booked_amount", "gross_amount") * F.lit(100.0)
-    out = b2b_mart.withColumn("gross_margin_pct", pct)
-    return out.withColumn("margin_warning", F.coalesce(
+    known = latest_per_key(drop_soft_deleted(costs).select("order_id", "_fivetran_synced", "cost_of_goods"),
+                           ["order_id"], ["_fivetran_synced"], ["cost_of_goods"])
+    booked = (~(F.col("is_cancelled") | F.col("is_returned")) & F.col("order_amount").isNotNull()
+              & F.col("cost_of_goods").isNotNull())
+    costed = (orders.join(known.select("order_id", "cost_of_goods"), "order_id", "left")
+              .withColumn("costed_amount", F.when(booked, F.col("order_amount")))
+              .withColumn("cost_of_goods", F.when(booked, F.col("cost_of_goods"))))
+    out = mart_b2b_orders(costed, also_sum=("costed_amount", "cost_of_goods"))
+    margin = out.withColumn("_margin", F.col("costed_amount") - F.col("cost_of_goods"))
+    pct = safe_ratio("_margin", "costed_amount") * F.lit(100.0)
+    return margin.withColumn("gross_margin_pct", pct).drop("_margin").withColumn("margin_warning", F.coalesce(
         (F.col("gross_margin_pct") < warn_low) | (F.col("gross_margin_pct") > warn_high),
         F.lit(False)))
 
@@ -161,7 +179,8 @@ def mart_b2b_orders_job(spark: SparkSession, location: str) -> DataFrame:
 
 
 def b2b_gross_margin_job(spark: SparkSession, location: str) -> DataFrame:
-    return b2b_gross_margin(mart_b2b_orders(core(spark, location).fct_orders()))
+    return b2b_gross_margin(core(spark, location).fct_orders(),
+                            source_scan(spark, location, "ret_order_costs"))
 
 
 def b2b_account_summary_job(spark: SparkSession, location: str) -> DataFrame:
@@ -223,19 +242,30 @@ SELECT issue_type, count(*) AS total_tickets, count(*) FILTER (WHERE is_open) AS
        CAST(count(*) FILTER (WHERE is_open) AS DOUBLE) / count(*) AS open_share
 FROM fct_support_tickets GROUP BY 1""")
 
-B2B_GROSS_MARGIN_SQL = with_ctes(CORE_SQL + [("mart", """
+B2B_GROSS_MARGIN_SQL = with_ctes(CORE_SQL + [
+    ("known", """
+SELECT order_id, cost_of_goods FROM ret_order_costs WHERE _fivetran_deleted IS NOT TRUE
+QUALIFY row_number() OVER (PARTITION BY order_id ORDER BY _fivetran_synced DESC NULLS LAST,
+                           cost_of_goods DESC NULLS LAST) = 1"""),
+    ("costed", """
+SELECT o.*, k.cost_of_goods, NOT (is_cancelled OR is_returned) AS is_booked
+FROM fct_orders o LEFT JOIN known k USING (order_id)"""),
+    ("mart", """
 SELECT CAST(created_at AS DATE) AS order_date, order_status, count(*) AS order_count,
        CAST(sum(order_amount) AS DECIMAL(28,2)) AS gross_amount,
-       CAST(sum(CASE WHEN NOT (is_cancelled OR is_returned) THEN order_amount ELSE 0 END)
-            AS DECIMAL(28,2)) AS net_booked_amount,
+       CAST(sum(CASE WHEN is_booked THEN order_amount ELSE 0 END) AS DECIMAL(28,2)) AS net_booked_amount,
        count(*) FILTER (WHERE is_cancelled) AS cancelled_orders,
-       count(*) FILTER (WHERE is_returned) AS returned_orders
-FROM fct_orders GROUP BY 1, 2""")], """
-SELECT *, CAST(net_booked_amount AS DOUBLE) / nullif(CAST(gross_amount AS DOUBLE), 0) * 100.0
-         AS gross_margin_pct,
-       coalesce(CAST(net_booked_amount AS DOUBLE) / nullif(CAST(gross_amount AS DOUBLE), 0)
-                * 100.0 NOT BETWEEN 0 AND 100, false) AS margin_warning
-FROM mart""")
+       count(*) FILTER (WHERE is_returned) AS returned_orders,
+       CAST(sum(order_amount) FILTER (WHERE is_booked AND cost_of_goods IS NOT NULL) AS DECIMAL(28,2))
+         AS costed_amount,
+       CAST(sum(cost_of_goods) FILTER (WHERE is_booked AND order_amount IS NOT NULL) AS DECIMAL(28,2))
+         AS cost_of_goods
+FROM costed GROUP BY 1, 2"""),
+    ("margins", """
+SELECT *, CAST(costed_amount - cost_of_goods AS DOUBLE) / nullif(CAST(costed_amount AS DOUBLE), 0) * 100.0
+         AS gross_margin_pct
+FROM mart""")], """
+SELECT *, coalesce(gross_margin_pct NOT BETWEEN 0 AND 100, false) AS margin_warning FROM margins""")
 
 B2B_ACCOUNT_HEALTH_SQL = with_ctes(CORE_SQL + [
     ("o", """

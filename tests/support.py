@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 RAW_TABLES = ("customers", "loyalty_segments", "customer_extracts", "sales_orders",
-              "ret_customers", "ret_orders", "ret_tickets")
+              "ret_customers", "ret_orders", "ret_order_costs", "ret_tickets")
 
 
 def data_dir(sf: str) -> str:
