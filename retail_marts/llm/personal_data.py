@@ -2,10 +2,11 @@
 
 E-mail addresses, IP addresses, card numbers and phone numbers are found by their form.
 Removing them isn't enough when the words beside them point to the same person: a word
-that turns up almost only together with one address reveals it. How much a word reveals is
-measured over the whole corpus, in bits: the pointwise mutual information between word and
-value, as a share of the information in the value itself. Words above a first threshold
-are generalised, words above a second one removed.
+that turns up almost only together with one address reveals it, wherever in the text it
+stands. How much a word reveals is measured over the whole corpus, in bits: the pointwise
+mutual information between word and value, as a share of the information in the value
+itself. Words above a first threshold are generalised, words above a second one removed,
+in every text, also where the value isn't.
 """
 
 from __future__ import annotations
@@ -13,6 +14,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
 import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -27,8 +29,8 @@ KINDS = ("email", "ip", "card", "phone", "term")
 GENERALISE, REMOVE = 0.7, 0.9
 #: Documents in which word and value must stand together; fewer can be chance.
 MIN_DOCUMENTS = 3
-#: Characters on each side of a value whose words are taken as its context.
-CONTEXT_CHARS = 80
+#: Bits of the filter that finds the few words of a text that may be revealing, as a power of two.
+FILTER_BITS = 28
 
 _LOCAL = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-"
 _DOMAIN = re.compile(r"[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++")
@@ -36,8 +38,8 @@ _IP = re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}")
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9])++")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _NOT_DIGITS = re.compile(r"[^0-9]+")
-#: Words that can reveal something: four letters or more. Java's and Python's forms of the same pattern.
-_WORD, _WORD_JAVA = re.compile(r"[^\W\d_]{4,}"), r"\p{L}{4,}"
+#: Words that can reveal something: four letters or more.
+_WORD = re.compile(r"[^\W\d_]{4,}")
 
 
 def _emails(text: str) -> Iterator[tuple[int, int]]:
@@ -78,19 +80,23 @@ def personal_spans(text: str) -> list[tuple[int, int, int]]:
     return found
 
 
-def _context(text: str, spans: list[tuple[int, int, int]]) -> Iterator[dict]:
-    """The words near each value, without those that are part of a value themselves."""
-    taken = sorted((start, end) for _, start, end in spans)
-    for kind, start, end in spans:
-        value = text[start:end].lower() if kind == 0 else _NOT_DIGITS.sub("" if kind > 1 else ".", text[start:end])
-        key = xxhash.xxh64_intdigest(f"{kind}:{value}") - (1 << 63)
-        for low, high in ((max(0, start - CONTEXT_CHARS), start), (end, min(len(text), end + CONTEXT_CHARS))):
-            inside = [span for span in taken if span[0] < high and span[1] > low] if len(taken) < 50 else taken
-            for word in _WORD.finditer(text, low, high):
-                a, b = word.span()
-                whole = (a == 0 or not text[a - 1].isalpha()) and (b == len(text) or not text[b].isalpha())
-                if whole and not any(s < b and a < e for s, e in inside):
-                    yield {"value": key, "term": word[0].lower(), "start": a, "end": b}
+def _key(text: str) -> int:
+    return xxhash.xxh64_intdigest(text) - (1 << 63)
+
+
+def _value_key(text: str, kind: int, start: int, end: int) -> int:
+    value = text[start:end].lower() if kind == 0 else _NOT_DIGITS.sub("" if kind > 1 else ".", text[start:end])
+    return _key(f"{kind}:{value}")
+
+
+def _rest(text: str, spans: list[tuple[int, int, int]]) -> str:
+    """The text with blanks for its values; what is left keeps its place."""
+    out, at = [], 0
+    for start, end in sorted((start, end) for _, start, end in spans):
+        if end > at:
+            out += [text[at:start], " " * (end - max(start, at))]
+            at = end
+    return "".join(out) + text[at:]
 
 
 def _rows(**fields: T.DataType) -> T.ArrayType:
@@ -100,32 +106,79 @@ def _rows(**fields: T.DataType) -> T.ArrayType:
 _INT = T.IntegerType()
 
 
-@F.pandas_udf(T.StructType([
-    T.StructField("spans", _rows(kind=_INT, start=_INT, end=_INT)),
-    T.StructField("near", _rows(value=T.LongType(), term=T.StringType(), start=_INT, end=_INT))]))
-def _scan(texts: pd.Series) -> pd.DataFrame:
-    spans = [personal_spans(text or "") for text in texts]
-    return pd.DataFrame({
-        "spans": [[{"kind": k, "start": a, "end": b} for k, a, b in found] for found in spans],
-        "near": [list(_context(text, found)) if found else [] for text, found in zip(texts, spans)]})
+@F.pandas_udf(T.StructType([T.StructField("values", T.ArrayType(T.LongType())),
+                            T.StructField("terms", T.ArrayType(T.LongType()))]))
+def _keys(texts: pd.Series) -> pd.DataFrame:
+    """Keys of the different values and of the different words of each text."""
+    values, terms = [], []
+    for text in texts:
+        text = text or ""
+        spans = personal_spans(text)
+        values.append(np.array([*{_value_key(text, *span) for span in spans}], np.int64))
+        words = {word.lower() for word in set(_WORD.findall(_rest(text, spans)))}
+        terms.append(np.array([*map(_key, words)], np.int64))
+    return pd.DataFrame({"values": values, "terms": terms})
 
 
-def revealing_terms(docs: DataFrame, scanned: DataFrame, text_col: str) -> DataFrame:
-    """(value, term, reveals) for the words that reveal a value, ``reveals`` from
+def revealing_terms(docs: DataFrame, text_col: str) -> DataFrame:
+    """(term, reveals) for the keys of words that reveal a value, ``reveals`` from
     :data:`GENERALISE` to 1, counted over all documents."""
-    documents = scanned.count()
-    together = (scanned.select(F.explode(F.array_distinct(F.transform(
-        "near", lambda n: F.struct(n["value"], n["term"])))).alias("pair")).groupBy("pair.value", "pair.term")
-        .agg(F.count(F.lit(1)).alias("both")).where(F.col("both") >= MIN_DOCUMENTS))
-    together = stored(together, "words_near_values")
-    values = (scanned.select(F.explode(F.array_distinct(F.transform("near", lambda n: n["value"]))).alias("value"))
-              .groupBy("value").agg(F.count(F.lit(1)).alias("with_value")))
-    words = F.array_distinct(F.regexp_extract_all(F.lower(text_col), F.lit(_WORD_JAVA), F.lit(0)))
-    terms = (docs.select(F.explode(words).alias("term")).groupBy("term").agg(F.count(F.lit(1)).alias("with_term")))
+    def or_any(keys: str) -> Column:
+        return F.concat(F.array(F.lit(None).cast("long")), keys)
+
+    # NULL stands for any value or any word, so one table has the documents of each, of both together and of all.
+    counts = stored(docs.select(_keys(text_col).alias("keys"))
+                    .select(F.explode(or_any("keys.values")).alias("value"), or_any("keys.terms").alias("terms"))
+                    .select("value", F.explode("terms").alias("term"))
+                    .groupBy("value", "term").agg(F.count(F.lit(1)).alias("n")), "words_and_values")
+    total = counts.where("value is null and term is null").first()
+    documents = total["n"] if total else 0
+    values = counts.where("value is not null and term is null").select("value", F.col("n").alias("with_value"))
+    terms = counts.where("value is null and term is not null").select("term", F.col("n").alias("with_term"))
+    # Common words stand with many values, but in few different numbers.
+    together = (counts.where("value is not null and term is not null").where(F.col("n") >= MIN_DOCUMENTS)
+                .join(values.where(F.col("with_value") < documents), "value")
+                .select("term", F.col("n").alias("both"), "with_value").distinct())
     information = F.log2(F.lit(float(documents)) / F.col("with_value"))
-    mutual = F.log2(F.col("both") * F.lit(float(documents)) / F.col("with_value") / F.greatest("with_term", "both"))
-    return (together.join(values, "value").join(terms, "term").where(F.col("with_value") < documents)
-            .select("value", "term", (mutual / information).alias("reveals")).where(F.col("reveals") >= GENERALISE))
+    mutual = F.log2(F.col("both") * F.lit(float(documents)) / F.col("with_value") / F.col("with_term"))
+    return (together.join(terms, "term").groupBy("term").agg(F.max(mutual / information).alias("reveals"))
+            .where(F.col("reveals") >= GENERALISE))
+
+
+def _filter(terms: DataFrame) -> np.ndarray:
+    """A bit for each remainder of a key; those of ``terms`` are set. Its size is the same for any corpus."""
+    bit = F.pmod("term", F.lit(1 << FILTER_BITS))
+    parts = (terms.groupBy(F.shiftright(bit, 15).alias("part"))
+             .agg(F.bitmap_construct_agg(bit.bitwiseAND(F.lit((1 << 15) - 1))).alias("bits")).collect())
+    out = np.zeros((1 << FILTER_BITS - 15, 1 << 12), np.uint8)
+    for part, bits in parts:
+        out[part] = np.frombuffer(bits, np.uint8)
+    return out.reshape(-1)
+
+
+def _scanner(spark: SparkSession, terms: DataFrame):
+    """A function of a text column: the values' spans, and the places of words that may be among ``terms``."""
+    shared = spark.sparkContext.broadcast(_filter(terms))
+
+    @F.pandas_udf(T.StructType([
+        T.StructField("spans", _rows(kind=_INT, start=_INT, end=_INT)),
+        T.StructField("near", _rows(term=T.LongType(), start=_INT, end=_INT))]))
+    def scan(texts: pd.Series) -> pd.DataFrame:
+        bits, known, spans, near = memoryview(shared.value), {}, [], []
+        for text in texts:
+            text = text or ""
+            found = personal_spans(text)
+            rest = _rest(text, found)
+            for word in (words := set(_WORD.findall(rest))) - known.keys():
+                bit = (key := _key(word.lower())) % (1 << FILTER_BITS)
+                known[word] = key if bits[bit >> 3] >> (bit & 7) & 1 else None
+            places = _WORD.finditer(rest) if any(known[word] is not None for word in words) else ()
+            near.append([{"term": known[m[0]], "start": m.start(), "end": m.end()} for m in places
+                         if known[m[0]] is not None])
+            spans.append([{"kind": k, "start": a, "end": b} for k, a, b in found])
+        return pd.DataFrame({"spans": spans, "near": near})
+
+    return scan
 
 
 def find_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -135,14 +188,13 @@ def find_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     Values have ``reveals`` 1. NULL and empty texts have no spans. Repeated rows count as
     documents of their own. An empty table gives an empty result; other columns are ignored.
     """
+    revealing = stored(revealing_terms(docs, text_col), "revealing_terms")
+    scan = _scanner(docs.sparkSession, revealing)
     scanned = stored(docs.select(F.monotonically_increasing_id().alias("row"), F.col(id_col), text_key(text_col)
-                                 .alias(TEXT_KEY), _scan(text_col).alias("found"))
+                                 .alias(TEXT_KEY), scan(text_col).alias("found"))
                      .select("row", id_col, TEXT_KEY, "found.spans", "found.near"), "personal_data")
-    revealing = stored(revealing_terms(docs, scanned, text_col), "revealing_terms")
-    near = scanned.select("row", F.inline("near"))
-    same = (near["value"] == revealing["value"]) & (near["term"] == revealing["term"])
-    added = (near.join(revealing, same).groupBy(near["row"].alias("_row"), "start", "end")
-             .agg(F.max("reveals").alias("reveals")).groupBy("_row")
+    near = scanned.select(F.col("row").alias("_row"), F.inline("near"))
+    added = (near.join(revealing, "term").groupBy("_row")
              .agg(F.sort_array(F.collect_list(F.struct(F.lit(KINDS.index("term")).alias("kind"), "start", "end",
                                                        "reveals"))).alias("_terms")))
     values = F.transform("spans", lambda s: F.struct(s["kind"].alias("kind"), s["start"].alias("start"),

@@ -59,6 +59,15 @@ def test_personal_data_matches_plain_patterns_and_revealing_words_go(spark):
     assert clean[len(texts) - 1] == texts[-1]
 
 
+def test_revealing_words_go_from_whole_texts_and_from_texts_without_the_value(spark):
+    letter = "Dear Zanzibar, " + "it is a calm day and all is well. " * 20 + "Write to zed@example.org"
+    texts = [letter] * 5 + ["it is a calm day, said Zanzibar; all is well. Write to me, dear"] + [
+        "it is a calm day and all is well. Write to me, dear"] * 60
+    clean = {r.doc_id: r.text for r in personal_data.without_personal_data(table(spark, texts)).collect()}
+    assert not [text for text in clean.values() if "Zanzibar" in text]
+    assert "calm day" in clean[0] and "calm day" in clean[5] and clean[6] == texts[6]
+
+
 def test_licences_by_phrase_and_with_changed_words(spark):
     texts = [None, "", "mit", "Under the MIT License. under the mit\nlicense", "CC-BY-NC cc by nc",
              "you may not use this old file except in compliance with the license",
