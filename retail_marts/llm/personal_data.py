@@ -27,8 +27,9 @@ from retail_marts.llm.common import TEXT_KEY, free_name, stored, text_key
 KINDS = ("email", "ip", "card", "phone", "term")
 #: Share of a value's information that a word must carry to be generalised, and to be removed.
 GENERALISE, REMOVE = 0.7, 0.9
-#: Documents in which word and value must stand together; fewer can be chance.
-MIN_DOCUMENTS = 3
+#: What a word reveals is multiplied by n / (n + DOUBT) if it stands with the value in n documents, as few can be
+#: chance. With 0.4 a word seen once, beside a value, is generalised; if other texts have it too, it stays.
+DOUBT = 0.4
 #: Bits of the filter that finds the few words of a text that may be revealing, as a power of two.
 FILTER_BITS = 28
 
@@ -38,8 +39,11 @@ _IP = re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}")
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9])++")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _NOT_DIGITS = re.compile(r"[^0-9]+")
-#: Words that can reveal something: four letters or more.
-_WORD = re.compile(r"[^\W\d_]{4,}")
+#: Words that can reveal something: runs of letters and digits. Chinese and Japanese are written without spaces;
+#: there each two neighbouring characters are a word.
+_WORD = re.compile(r"[^\W_]+")
+_UNSPACED = "\u3040-\u30ff\u3400-\u4dbf\u4e00-\u9fff\uf900-\ufaff"
+_PART = re.compile(rf"(?=([{_UNSPACED}]{{2}}))|(?<![{_UNSPACED}])(?=([{_UNSPACED}])(?![{_UNSPACED}]))|([^\W_{_UNSPACED}]+)")
 
 
 def _emails(text: str) -> Iterator[tuple[int, int]]:
@@ -106,6 +110,20 @@ def _rows(**fields: T.DataType) -> T.ArrayType:
 _INT = T.IntegerType()
 
 
+def _words(text: str) -> Iterator[tuple[str, int, int]]:
+    """Each word with its place."""
+    for match in (_WORD if text.isascii() else _PART).finditer(text):
+        group = match.lastindex or 0
+        yield match[group], *match.span(group)
+
+
+def _different_words(text: str) -> set[str]:
+    found = set(_WORD.findall(text))
+    if text.isascii():
+        return found
+    return {part for word in found for part in ([word] if word.isascii() else (w for w, _, _ in _words(word)))}
+
+
 @F.pandas_udf(T.StructType([T.StructField("values", T.ArrayType(T.LongType())),
                             T.StructField("terms", T.ArrayType(T.LongType()))]))
 def _keys(texts: pd.Series) -> pd.DataFrame:
@@ -115,7 +133,7 @@ def _keys(texts: pd.Series) -> pd.DataFrame:
         text = text or ""
         spans = personal_spans(text)
         values.append(np.array([*{_value_key(text, *span) for span in spans}], np.int64))
-        words = {word.lower() for word in set(_WORD.findall(_rest(text, spans)))}
+        words = {word.lower() for word in _different_words(_rest(text, spans))}
         terms.append(np.array([*map(_key, words)], np.int64))
     return pd.DataFrame({"values": values, "terms": terms})
 
@@ -123,6 +141,7 @@ def _keys(texts: pd.Series) -> pd.DataFrame:
 def revealing_terms(docs: DataFrame, text_col: str) -> DataFrame:
     """(term, reveals) for the keys of words that reveal a value, ``reveals`` from
     :data:`GENERALISE` to 1, counted over all documents."""
+
     def or_any(keys: str) -> Column:
         return F.concat(F.array(F.lit(None).cast("long")), keys)
 
@@ -136,12 +155,13 @@ def revealing_terms(docs: DataFrame, text_col: str) -> DataFrame:
     values = counts.where("value is not null and term is null").select("value", F.col("n").alias("with_value"))
     terms = counts.where("value is null and term is not null").select("term", F.col("n").alias("with_term"))
     # Common words stand with many values, but in few different numbers.
-    together = (counts.where("value is not null and term is not null").where(F.col("n") >= MIN_DOCUMENTS)
+    together = (counts.where("value is not null and term is not null")
                 .join(values.where(F.col("with_value") < documents), "value")
                 .select("term", F.col("n").alias("both"), "with_value").distinct())
     information = F.log2(F.lit(float(documents)) / F.col("with_value"))
     mutual = F.log2(F.col("both") * F.lit(float(documents)) / F.col("with_value") / F.col("with_term"))
-    return (together.join(terms, "term").groupBy("term").agg(F.max(mutual / information).alias("reveals"))
+    sure = F.col("both") / (F.col("both") + DOUBT)
+    return (together.join(terms, "term").groupBy("term").agg(F.max(mutual / information * sure).alias("reveals"))
             .where(F.col("reveals") >= GENERALISE))
 
 
@@ -169,12 +189,12 @@ def _scanner(spark: SparkSession, terms: DataFrame):
             text = text or ""
             found = personal_spans(text)
             rest = _rest(text, found)
-            for word in (words := set(_WORD.findall(rest))) - known.keys():
+            for word in (words := _different_words(rest)) - known.keys():
                 bit = (key := _key(word.lower())) % (1 << FILTER_BITS)
                 known[word] = key if bits[bit >> 3] >> (bit & 7) & 1 else None
-            places = _WORD.finditer(rest) if any(known[word] is not None for word in words) else ()
-            near.append([{"term": known[m[0]], "start": m.start(), "end": m.end()} for m in places
-                         if known[m[0]] is not None])
+            places = _words(rest) if any(known[word] is not None for word in words) else ()
+            near.append([{"term": known[word], "start": start, "end": end} for word, start, end in places
+                         if known[word] is not None])
             spans.append([{"kind": k, "start": a, "end": b} for k, a, b in found])
         return pd.DataFrame({"spans": spans, "near": near})
 

@@ -68,6 +68,15 @@ def test_revealing_words_go_from_whole_texts_and_from_texts_without_the_value(sp
     assert "calm day" in clean[0] and "calm day" in clean[5] and clean[6] == texts[6]
 
 
+def test_short_words_numbers_and_rare_values_are_looked_at(spark):
+    texts = ["ask Kim or A1234 at kim@example.org", "ask A1234, that is Kim, at kim@example.org", "ask 王伟 at wei@example.org",
+             "we ask 李娜的同事, or Bo at bo@example.org"] + ["we ask that or is at 同事"] * 90 + ["Kim is at A1234"]
+    clean = {r.doc_id: r.text for r in personal_data.without_personal_data(table(spark, texts)).collect()}
+    left = " ".join(clean.values())
+    assert not [word for word in ("Kim", "A1234", "王伟", "李娜", "Bo", "@") if word in left]
+    assert clean[2] == "ask [term] at [email]" and clean[4] == texts[4]
+
+
 def test_licences_by_phrase_and_with_changed_words(spark):
     texts = [None, "", "mit", "Under the MIT License. under the mit\nlicense", "CC-BY-NC cc by nc",
              "you may not use this old file except in compliance with the license",
