@@ -137,8 +137,9 @@ def _in_context(text: str, start: int, end: int) -> float:
     return REPORTED if _REPORTS.search(line_before) else 1.0
 
 
-def _measures(texts, entries: tuple[Entry, ...]) -> np.ndarray:
-    """For each text the logarithm of its hits and their share of its words, both weighted by context."""
+def _measures(texts, entries: tuple[Entry, ...], innocent: frozenset[str]) -> np.ndarray:
+    """For each text the logarithm of its hits and their share of its words, both weighted by context.
+    Words in ``innocent`` are no hits."""
     automaton, known, rows = LexiconAutomaton(entries), {}, []
     for text in texts:
         text = (text or "").lower()
@@ -146,7 +147,7 @@ def _measures(texts, entries: tuple[Entry, ...]) -> np.ndarray:
         hits = set()
         for word in set(words):
             if word not in known:
-                known[word] = automaton.match(word)
+                known[word] = 0.0 if word in innocent else automaton.match(word)
             if known[word]:
                 hits.add(word)
         weight = sum(known[match[0]] * _in_context(text, *match.span())
@@ -159,14 +160,16 @@ def _measures(texts, entries: tuple[Entry, ...]) -> np.ndarray:
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The lexicon, a few hundred entries at most, and the probability that hits give."""
+    """The lexicon, a few hundred entries at most, the probability that hits give, and the words of
+    clean examples that look like misspelled entries."""
 
     entries: tuple[Entry, ...]
     chance: Logistic
+    innocent: frozenset[str] = frozenset()
 
     def score(self, texts) -> np.ndarray:
         """The probability that each text is toxic; 0 without a hit."""
-        measured = _measures(texts, self.entries)
+        measured = _measures(texts, self.entries, self.innocent)
         return np.where(measured[:, 0] > 0, self.chance.probability(measured), 0.0)
 
 
@@ -188,10 +191,10 @@ def _different(texts: list[str]) -> list[Counter]:
     return kept
 
 
-def learn_lexicon(toxic: list[Counter], clean: list[Counter]) -> list[Entry]:
+def learn_lexicon(toxic: list[Counter], clean: list[Counter]) -> tuple[list[Entry], frozenset[str]]:
     """Entries are taken one by one, the most telling form of the words not yet matched first.
-    Entries of :data:`FUZZY_LETTERS` letters are also found misspelled, unless a clean
-    example has a word that near."""
+    Entries of :data:`FUZZY_LETTERS` letters are also found misspelled. The second result has the
+    words of clean examples that are that near to one, but are words of their own."""
     uses: dict[str, dict[int, int]] = defaultdict(dict)
     for i, words in enumerate(toxic):
         for word, n in words.items():
@@ -232,22 +235,21 @@ def learn_lexicon(toxic: list[Counter], clean: list[Counter]) -> list[Entry]:
             del uses[word]
 
     exact = LexiconAutomaton(entries)
-    loose = [replace(entry, misspelled=True) for entry in entries if len(entry.text) >= FUZZY_LETTERS]
-    any_near = LexiconAutomaton(loose)
-    near = [word for word in clean_words if any_near.match(word) and not exact.match(word)]
-    safe = {entry.text for entry in loose if not any(map(LexiconAutomaton([entry]).match, near))}
-    return [replace(entry, misspelled=entry.text in safe) for entry in entries]
+    entries = [replace(entry, misspelled=len(entry.text) >= FUZZY_LETTERS) for entry in entries]
+    loose = LexiconAutomaton(entries)
+    return entries, frozenset(word for word in clean_words if loose.match(word) and not exact.match(word))
 
 
 def fit(sample: pd.DataFrame, share_toxic: float) -> ToxicityModel:
     """Learns the lexicon and the probability from (text, label). Without toxic or without clean
     examples the lexicon is empty, and every text scores 0."""
     clean, toxic = (list(sample["text"][sample["label"] == value]) for value in (0, 1))
-    entries = tuple(learn_lexicon(_different(toxic), _different(clean))) if clean and toxic else ()
+    entries, innocent = learn_lexicon(_different(toxic), _different(clean)) if clean and toxic else ((), frozenset())
     if not entries:
         return ToxicityModel((), Logistic.constant(share_toxic, 2))
     is_toxic = np.repeat([0.0, 1.0], [len(clean), len(toxic)])
-    return ToxicityModel(entries, Logistic.fit(_measures(clean + toxic, entries), is_toxic, share_toxic))
+    chance = Logistic.fit(_measures(clean + toxic, entries, innocent), is_toxic, share_toxic)
+    return ToxicityModel(tuple(entries), chance, innocent)
 
 
 def learned_from(docs: DataFrame, labels: DataFrame) -> ToxicityModel:

@@ -149,6 +149,14 @@ def test_classifiers_on_examples_they_have_not_seen(spark):
     assert sorted(r.doc_id for r in kept.collect()) == [0, 1, 2]
 
 
+def test_a_clean_word_near_an_entry_leaves_its_misspellings_open():
+    sample = examples(random.Random(8), 300, ["grobblewit", "snarkfang", "vexlump"])
+    sample.loc[sample["label"] == 0, "text"] += " grobblewig"
+    model = toxicity.fit(sample, 0.5)
+    misspelled, clean = model.score(["you grobblewyt " * 5, "a grobblewig " * 5])
+    assert misspelled >= toxicity.THRESHOLD and clean == 0
+
+
 def test_labels_that_say_nothing_are_not_learned(spark):
     docs = table(spark, ["a", "b", None, "d", "e"])
     labels = spark.createDataFrame([(0, 1), (0, 1), (1, 0), (1, 1), (2, 1), (3, None), (None, 1), (4, 0)],
