@@ -17,7 +17,7 @@ from retail_marts.llm.common import stored
 
 #: Words in a run.
 RUN = 3
-#: Furthest apart that diagonals of one span are, in words.
+#: Furthest apart that diagonals of one span are, in words; less for notices that short, whose copies can be as near.
 NEAR = 3
 #: Share of a notice's words that a span must cover, and most words it may have for each of the notice's.
 COVERED, LONGEST = 0.8, 1.5
@@ -100,7 +100,8 @@ def scan_licences(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
         (F.col("diagonal") + F.col("length")).alias("end_word"), F.lit(1.0).alias("coverage"))
 
     along = Window.partitionBy("row", "notice").orderBy("diagonal")
-    apart = F.coalesce((F.col("diagonal") - F.lag("diagonal").over(along) > NEAR).cast("int"), F.lit(0))
+    apart = F.coalesce((F.col("diagonal") - F.lag("diagonal").over(along)
+                        > F.least(F.lit(NEAR), F.col("length") - 1)).cast("int"), F.lit(0))
     merged = (diagonals.where("not phrase").withColumn("apart", apart)
               .withColumn("span", F.sum("apart").over(along))
               .groupBy("row", "notice", "label", "phrase", "length", "span")

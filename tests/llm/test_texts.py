@@ -91,6 +91,11 @@ def test_licences_by_phrase_and_with_changed_words(spark):
     assert (5, "apache-2", False, 0) in found and not [f for f in found if f[0] in (0, 1, 2, 6)]
 
 
+def test_a_short_notice_on_repeated_lines_is_found_each_time(spark):
+    _, spans = licences.scan_licences(table(spark, ["All rights reserved.\n" * 3]))
+    assert sorted((s.label, s.first_word) for s in spans.collect()) == [("all-rights-reserved", n) for n in (0, 3, 6)]
+
+
 def test_page_text_keeps_the_article_only(spark):
     body = ["First, a long paragraph &amp; more, with commas, that goes on for a while to earn its points.",
             "Second one,\n  also long enough, with <b>bold</b> words and a <a href='x'>link</a>, told at length."]
