@@ -189,7 +189,8 @@ def _scanner(spark: SparkSession, terms: DataFrame):
             text = text or ""
             found = personal_spans(text)
             rest = _rest(text, found)
-            for word in (words := _different_words(rest)) - known.keys():
+            words = _different_words(rest)
+            for word in words.difference(known):
                 bit = (key := _key(word.lower())) % (1 << FILTER_BITS)
                 known[word] = key if bits[bit >> 3] >> (bit & 7) & 1 else None
             places = _words(rest) if any(known[word] is not None for word in words) else ()
