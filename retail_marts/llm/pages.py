@@ -2,7 +2,7 @@
 
 A page becomes a tree of elements without those that never hold the article: menus,
 headers, footers, sidebars, notices, adverts, forms, scripts, styles and comments, told by
-tag, role, class and id. Each paragraph earns points for its length and its commas and
+tag, role, class and id. Role, class and id don't count for an element that holds nearly all of the text. Each paragraph earns points for its length and its commas and
 passes them to the elements around it, fewer the further up. Links in an element lower its
 points. The element with most points holds the article; what stands beside it is kept
 when it earns enough itself or is plain text.
@@ -38,6 +38,10 @@ _MARKS = re.compile(r"(?<![a-z])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|
                     r"footer|gdpr|header|masthead|menu|modal|nav\w*|newsletter|notice|pager|pagination|popup|promo\w*|"
                     r"related|replies|reply|search|share|sharing|sidebar|skip|social|sponsor\w*|subscribe|toolbar|"
                     r"widget)(?![a-z])", re.I)
+#: Beginnings of class names that tell what stands beside or in an element, not what it is: has-sidebar.
+_STATES = re.compile(r"(?:has|with|without|no|show|hide)-", re.I)
+#: How many times the points of all unmarked text a marked element must hold to be kept.
+_HOLDS_PAGE = 4
 _WORTHY = 0.2
 _WHITE = re.compile(r"\s+")
 
@@ -45,26 +49,30 @@ _WHITE = re.compile(r"\s+")
 class Node:
     """An element with its children, which are elements and pieces of text in page order."""
 
-    __slots__ = ("tag", "parent", "children", "dropped", "points", "chars", "linked")
+    __slots__ = ("tag", "parent", "children", "dropped", "marked", "earned", "points", "chars", "linked")
 
     def __init__(self, tag: str, parent: Node | None, dropped: bool = False):
         self.tag, self.parent, self.dropped = tag, parent, dropped
         self.children: list[Node | str] = []
-        self.points = 0.0
+        self.marked = False
+        self.earned = self.points = 0.0
         self.chars = self.linked = 0
 
 
-def _unwanted(tag: str, attributes: str) -> bool:
-    if tag in _NEVER:
-        return True
+def _marked(tag: str, attributes: str) -> bool:
     if tag in ("html", "body", "article", "main") or not attributes:
         return False
     for name, *values in _ATTRIBUTE.findall(attributes):
-        if name.lower() == "hidden" or _MARKS.search("".join(values).replace("_", "-")):
-            return True
+        for value in "".join(values).replace("_", "-").split():
+            if _MARKS.search(value) and not _STATES.match(value):
+                return True
     return False
 
 
+def _hidden(attributes: str) -> bool:
+    return any(name.lower() == "hidden" for name, *_ in _ATTRIBUTE.findall(attributes))
+
+
 def _around(node: Node | None):
     while node:
         yield node
@@ -102,7 +110,9 @@ def parse(html: str) -> Node:
             if not here.dropped:
                 here.children.append("\n" if tag == "br" else Node(tag, here))
             continue
-        node = Node(tag, here, here.dropped or _unwanted(tag, attributes))
+        node = Node(tag, here, here.dropped or tag in _NEVER or _hidden(attributes) and tag not in (
+            "html", "body", "article", "main"))
+        node.marked = not node.dropped and _marked(tag, attributes)
         if not node.dropped:
             here.children.append(node)
         if tag in _RAW:
@@ -144,6 +154,8 @@ def score(root: Node) -> list[Node]:
     while stack:
         node = stack.pop()
         order.append(node)
+        node.earned = node.points = 0.0
+        node.chars = node.linked = 0
         stack.extend(child for child in node.children if isinstance(child, Node))
     for node in reversed(order):
         text = "".join(child for child in node.children if isinstance(child, str))
@@ -154,9 +166,13 @@ def score(root: Node) -> list[Node]:
         if node.parent:
             node.parent.chars += node.chars
             node.parent.linked += node.linked
-        if node.tag in _CONTAINERS and own < 25 or node.tag not in _BLOCKS:
+        counts = node.tag in _BLOCKS and (node.tag not in _CONTAINERS or own >= 25)
+        earned = 1 + text.count(",") + min(node.chars / 100, 3) if counts else 0.0
+        node.earned += earned * (1 - node.linked / max(1, node.chars))
+        if node.parent:
+            node.parent.earned += node.earned
+        if not counts:
             continue
-        earned = 1 + text.count(",") + min(node.chars / 100, 3)
         share = 1.0
         for outer in _around(node if node.tag in _CONTAINERS else node.parent):
             if outer.tag in _CONTAINERS:
@@ -167,9 +183,40 @@ def score(root: Node) -> list[Node]:
     return order
 
 
+def _outermost_marked(node: Node) -> list[Node]:
+    """The marked elements in ``node`` that are in no other marked one."""
+    found, stack = [], [node]
+    while stack:
+        for child in stack.pop().children:
+            if isinstance(child, Node):
+                (found if child.marked else stack).append(child)
+    return found
+
+
+def without_marked(root: Node) -> Node:
+    """Takes marked elements out of a scored tree, except those that hold nearly all of the page's points."""
+    marked = _outermost_marked(root)
+    rest = root.earned - sum(node.earned for node in marked)
+    while marked:
+        most = max(marked, key=lambda node: node.earned)
+        if most.earned <= _HOLDS_PAGE * max(rest, 0.0) + 1e-6:
+            break
+        marked.remove(most)
+        inside = _outermost_marked(most)
+        rest += most.earned - sum(node.earned for node in inside)
+        marked += inside
+    for node in marked:
+        node.parent.children = [child for child in node.parent.children if child is not node]
+    return root
+
+
 def main_text(html: str | None) -> str:
     """The article's blocks joined by newlines; empty if the page has none."""
-    nodes = score(parse(html or ""))
+    root = parse(html or "")
+    if _outermost_marked(root):
+        score(root)
+        without_marked(root)
+    nodes = score(root)
     best = max(nodes, key=lambda node: node.points)
     if not best.points:
         return "\n".join(blocks(nodes[0]))

@@ -111,6 +111,13 @@ def test_page_text_keeps_the_article_only(spark):
     assert (got[1], got[2], got[3], got[4]) == ("", "", "unclosed", "deep, text")
 
 
+@pytest.mark.parametrize("wrapper", ["class='content has-sidebar'", "id=page class=with-header", "class=header-wrap"])
+def test_page_text_keeps_an_article_in_a_marked_element(wrapper):
+    told = "A long paragraph, with commas, that goes on for a while to earn its points."
+    page = f"<div {wrapper}><article><p>{told}<p>{told}</article><div class=sidebar><p>More, to read</div></div>"
+    assert pages.main_text(page) == f"{told}\n{told}"
+
+
 @pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="needs a folder of rank files")
 def test_tokens_equal_the_library_on_whole_texts_and_decode_to_the_same_bytes(spark):
     with open(bpe.rank_path(), "rb") as file:
