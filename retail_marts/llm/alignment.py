@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from retail_marts.llm.bpe import SPLIT_PATTERN
-from retail_marts.llm.common import stored
+from retail_marts.llm.common import frequent_from, stored
 
 FIRST_FILE, SECOND_FILE = "byte_bpe_50k.json", "piece_bpe_32k.model"
 #: Longer texts are tokenized in sections of about this many characters.
@@ -358,12 +358,10 @@ def scored(aligned: DataFrame, counts: DataFrame) -> DataFrame:
     """(row, n_best, count_sum): links whose pair is the best of its first id, and the sum
     of the pairs' counts over all links.
 
-    Pairs that make up more than one in :data:`FREQUENT_PAIRS` of all are looked up where the
-    rows are; there can't be more of them than that number. The rest, none of which is
-    frequent, are joined.
+    The :data:`FREQUENT_PAIRS` most frequent pairs are looked up where the rows are; the
+    rest are joined.
     """
-    total = counts.agg(F.sum("documents")).first()[0] or 0
-    is_frequent = F.col("documents") * FREQUENT_PAIRS > total
+    is_frequent = F.col("documents") >= frequent_from(counts, "documents", FREQUENT_PAIRS)
     known = counts.where(is_frequent).toPandas().sort_values("pair")
     pair, documents, best = (known[c].to_numpy() for c in ("pair", "documents", "best"))
     pair = np.r_[pair, np.iinfo(np.int64).max].astype(np.int64)

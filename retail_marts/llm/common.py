@@ -44,6 +44,23 @@ def text_key(text_col: str = "text"):
     return F.xxhash64(F.coalesce(F.col(text_col), F.lit("")))
 
 
+def frequent_from(counts: DataFrame, column: str, most: int) -> int:
+    """The least count from which on ``counts`` has at most ``most`` rows.
+
+    Those rows are few enough to travel with the tasks, whatever the corpus; each of the
+    others is rare among all, so a join by its key is even. Counts are grouped by size first,
+    so only some hundred numbers reach the driver."""
+    sizes = (counts.groupBy(F.floor(F.log2(column) * 16).alias("size"))
+             .agg(F.count(F.lit(1)).alias("rows"), F.min(column).alias("least")).orderBy(F.desc("size")).collect())
+    found, rows = (1 << 63) - 1, 0
+    for size in sizes:
+        rows += size["rows"]
+        if rows > most:
+            break
+        found = size["least"]
+    return found
+
+
 def keep_chosen(docs: DataFrame, decisions: DataFrame, id_col: str = "doc_id",
                 text_col: str = "text") -> DataFrame:
     """The rows of ``docs`` that ``decisions`` keeps, with the columns of ``docs``.

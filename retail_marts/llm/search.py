@@ -123,13 +123,10 @@ def _search_block(texts: DataFrame, item_terms: list[set[bytes]], best: int) ->
     weight = np.array([math.floor(1000 * math.log((2 * documents + 2) / (2 * n + 1)))
                        for n in _term_documents(bags, len(number)).tolist()], np.int64)
 
-    def whole(value):  # products of three counts can pass 64 bits
-        return F.lit(value).cast("decimal(19,0)") if isinstance(value, int) else F.col(value).cast("decimal(19,0)")
-
-    relative = F.floor(F.lit(50).cast("decimal(2,0)") * F.col("n_terms").cast("decimal(16,0)") * whole(documents)
-                       / whole(length))
+    relative = F.expr("cast(50 as decimal(2,0)) * cast(n_terms as decimal(17,0)) * "  # may pass 64 bits
+                      f"cast({documents} as decimal(17,0)) div cast({length} as decimal(19,0))")
     members = (bags.where("id is not null and octet_length(bag) > 0")
-               .select("id", (50 + relative.cast("long")).alias("m"), "bag")
+               .select("id", (50 + relative).alias("m"), "bag")
                .withColumn("hash", F.xxhash64("m", "bag")))
     same = ["hash", "m", "bag"]  # the hash deals out and finds, the rest verifies
     classes = stored(members.groupBy(*same).agg(F.min("id").alias("first_id"))
