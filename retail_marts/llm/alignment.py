@@ -19,13 +19,14 @@ from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import regex
 import tiktoken
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from retail_marts.llm.bpe import SPLIT_PATTERN
-from retail_marts.llm.common import frequent_from, stored
+from retail_marts.llm.common import frequent_from, slices, stored, with_results
 
 FIRST_FILE, SECOND_FILE = "byte_bpe_50k.json", "piece_bpe_32k.model"
 #: Longer texts are tokenized in sections of about this many characters.
@@ -262,14 +263,14 @@ def align(docs: DataFrame, first_path: str, second_path: str, id_col: str = "doc
                         F.monotonically_increasing_id().alias("row"))
     is_long = F.coalesce(F.length("text") > section_chars, F.lit(False))
 
-    def short(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def short(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         kit = Tokenizers(*files)
-        for batch in batches:
-            for at in range(0, len(batch), BATCH_ROWS):
-                part = batch.iloc[at:at + BATCH_ROWS]
-                rows = [_described(row, _aligned(kit, text), with_text) for row, text in zip(part["row"], part["text"])]
-                out = pd.DataFrame(rows, columns=[column.split()[0] for column in result.split(", ")])
-                yield out.assign(id=part["id"].to_numpy())
+        names, kinds = zip(*(column.split() for column in result.split(", ")))
+        kinds = [{"long": pa.int64(), "string": pa.string(), "binary": pa.binary()}[kind] for kind in kinds]
+        for part in slices(batches):
+            rows = [_described(row, _aligned(kit, text), with_text)
+                    for row, text in zip(part["row"].to_pylist(), part["text"].to_pylist())]
+            yield with_results(part.select(["id"]), rows, names, kinds)
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         kit = Tokenizers(*files)
@@ -304,7 +305,7 @@ def align(docs: DataFrame, first_path: str, second_path: str, id_col: str = "doc
     sections = "row long, place long, first string, first_start long, second string, second_start long"
     fragments = "row long, place long, fragment binary"
     id_type = docs.select(F.col(id_col).alias("id")).schema["id"].dataType.simpleString()
-    done = texts.where(~is_long).mapInPandas(short, f"{result}, id {id_type}")
+    done = texts.where(~is_long).mapInArrow(short, f"id {id_type}, {result}")
 
     long_texts = texts.where(is_long)
     parts = stored(long_texts.select("row", "text").mapInPandas(cut, sections)

@@ -3,6 +3,9 @@ folder, and removal of rows from a table of documents."""
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -30,6 +33,27 @@ def stored(df: DataFrame, name: str, bounded: bool = False) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+#: Texts that a task turns into Python objects at a time.
+SLICE_ROWS = 500
+
+
+def slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The batches in parts of few rows, so that a task holds few texts and results at once."""
+    for batch in batches:
+        for start in range(0, batch.num_rows, SLICE_ROWS):
+            yield batch.slice(start, SLICE_ROWS)
+
+
+def with_results(kept: pa.RecordBatch, rows: Iterable[tuple], names: list[str],
+                 types: list[pa.DataType]) -> pa.RecordBatch:
+    """``kept`` with a column more for each of ``names``; ``rows`` has a tuple for each row.
+    What is kept, such as ids, goes through unread."""
+    columns = list(zip(*rows)) or [()] * len(names)
+    return pa.RecordBatch.from_arrays(
+        [*kept.columns, *(pa.array(column, kind) for column, kind in zip(columns, types))],
+        names=[*kept.schema.names, *names])
+
+
 def free_name(df: DataFrame, wanted: str) -> str:
     """``wanted``, or the first of ``wanted_1``, ``wanted_2``... that ``df`` has no column of."""
     taken, name, n = {c.lower() for c in df.columns}, wanted, 0

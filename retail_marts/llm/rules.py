@@ -10,12 +10,12 @@ from __future__ import annotations
 from collections import Counter
 from collections.abc import Iterator
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from retail_marts.llm import ngrams
-from retail_marts.llm.common import stored
+from retail_marts.llm.common import slices, stored, with_results
 
 LEAST_WORDS = 50
 #: Most words in windows that occur again, in percent of all words.
@@ -54,15 +54,15 @@ def apply_rules(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     Equal texts count once for the band. Repeated rows are judged each; an empty table gives an
     empty result; other columns are ignored.
     """
-    def measure(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            yield pd.concat([batch[["row", "id", "lang"]].reset_index(drop=True),
-                             pd.DataFrame([measures(text) for text in batch["text"]], columns=MEASURES)], axis=1)
+    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in slices(batches):
+            yield with_results(part.select(["row", "id", "lang"]), map(measures, part["text"].to_pylist()),
+                               MEASURES, [pa.int64()] * len(MEASURES))
 
     texts = docs.select(F.monotonically_increasing_id().alias("row"), F.col(id_col).alias("id"),
                         F.col(lang_col).cast("string").alias("lang"), F.col(text_col).alias("text"))
     id_type = texts.schema["id"].dataType.simpleString()
-    measured = texts.mapInPandas(measure, f"row long, id {id_type}, lang string, "
+    measured = texts.mapInArrow(measure, f"row long, id {id_type}, lang string, "
                                  + ", ".join(f"{name} long" for name in MEASURES))
     measured = measured.withColumn("base_failed", F.expr(
         f"n_words < {LEAST_WORDS} or 100 * n_repeat_words > {MOST_REPEATED} * n_words"))

@@ -13,10 +13,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from retail_marts.llm.common import stored
+from retail_marts.llm.common import slices, stored, with_results
 
 #: Documents returned for each item.
 BEST = 50
@@ -37,18 +38,18 @@ def terms(text: str | None) -> list[bytes]:
 
 def _bags(texts: DataFrame, number: dict[bytes, int]) -> DataFrame:
     """(id, n_terms, bag) for rows with terms; a bag is (term number, occurrences) in order."""
-    def restrict(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            lengths, bags = [], []
-            for text in batch["text"]:
-                words = terms(text)
-                held, times = np.unique([number[word] for word in words if word in number], return_counts=True)
-                lengths.append(len(words))
-                bags.append(np.column_stack([held, times]).astype("<i8").tobytes())
-            yield pd.DataFrame({"id": batch["id"], "n_terms": lengths, "bag": bags})
+    def bag(text: str | None) -> tuple[int, bytes]:
+        words = terms(text)
+        held, times = np.unique([number[word] for word in words if word in number], return_counts=True)
+        return len(words), np.column_stack([held, times]).astype("<i8").tobytes()
+
+    def restrict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in slices(batches):
+            yield with_results(part.select(["id"]), map(bag, part["text"].to_pylist()), ["n_terms", "bag"],
+                               [pa.int64(), pa.binary()])
 
     id_type = texts.schema["id"].dataType.simpleString()
-    return texts.mapInPandas(restrict, f"id {id_type}, n_terms long, bag binary").where("n_terms > 0")
+    return texts.mapInArrow(restrict, f"id {id_type}, n_terms long, bag binary").where("n_terms > 0")
 
 
 def _term_documents(bags: DataFrame, n_terms: int) -> np.ndarray:
