@@ -27,6 +27,16 @@ VIOLATION_SCHEMA = T.StructType([
 ])
 
 
+#: Column metadata entry that holds the description of the whole table. It is stored in the
+#: files themselves, so it is never apart from the data.
+TABLE_DESCRIPTION = "table_description"
+
+
+def table_description(df: DataFrame) -> str | None:
+    """The description that a published table carries, also after it is read back."""
+    return next((f.metadata[TABLE_DESCRIPTION] for f in df.schema.fields if TABLE_DESCRIPTION in f.metadata), None)
+
+
 _SIMPLE_TYPES = {
     "bigint": T.LongType(), "int": T.IntegerType(), "string": T.StringType(),
     "double": T.DoubleType(), "boolean": T.BooleanType(), "date": T.DateType(),
@@ -73,12 +83,15 @@ class Contract:
                         self.primary_key, self.description, descs)
 
     def schema(self) -> T.StructType:
-        """The contract as a Spark schema with column descriptions as comments."""
-        return T.StructType([
-            T.StructField(n, parse_type(t), n not in self.required,
-                          {"comment": self.column_descriptions[n]}
-                          if n in self.column_descriptions else {})
-            for n, t in self.columns])
+        """The contract as a Spark schema with column descriptions as comments. The first
+        column also carries the table's description (see :func:`table_description`)."""
+        def notes(i: int, name: str) -> dict[str, str]:
+            comment = self.column_descriptions.get(name)
+            return ({"comment": comment} if comment else {}) | (
+                {TABLE_DESCRIPTION: self.description} if i == 0 and self.description else {})
+
+        return T.StructType([T.StructField(n, parse_type(t), n not in self.required, notes(i, n))
+                             for i, (n, t) in enumerate(self.columns)])
 
 
 def schema_violations(schema: T.StructType, contract: Contract) -> list[tuple]:
@@ -134,7 +147,7 @@ def guard_required(df: DataFrame, required: Sequence[str], table: str) -> DataFr
         if c in required:
             out.append(F.when(F.col(c).isNull(), F.raise_error(F.lit(
                 f"contract of {table}: NULL in required column {c}")).cast(
-                    df.schema[c].dataType)).otherwise(F.col(c)).alias(c))
+                    df.schema[c].dataType)).otherwise(F.col(c)).alias(c, metadata=df.schema[c].metadata))
         else:
             out.append(F.col(c))
     return df.select(*out)

@@ -170,14 +170,6 @@ def b2b_account_health(accounts: DataFrame, orders: DataFrame, tickets: DataFram
 
 # ---------------------------------------------------------------- jobs
 
-def fct_daily_revenue_job(spark: SparkSession, location: str) -> DataFrame:
-    return fct_daily_revenue(core(spark, location).fct_sales())
-
-
-def mart_b2b_orders_job(spark: SparkSession, location: str) -> DataFrame:
-    return mart_b2b_orders(core(spark, location).fct_orders())
-
-
 def b2b_gross_margin_job(spark: SparkSession, location: str) -> DataFrame:
     return b2b_gross_margin(core(spark, location).fct_orders(),
                             source_scan(spark, location, "ret_order_costs"))

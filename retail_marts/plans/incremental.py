@@ -20,7 +20,7 @@ import datetime as dt
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from retail_marts.operators.contracts import enforce_contract
@@ -231,14 +231,14 @@ def full_load(store: PartitionedFactStore, raw_sales: DataFrame) -> DataFrame:
     return stored
 
 
-def month_fingerprints(df: DataFrame) -> DataFrame:
-    """Per order month: row count and the sum of 64-bit row hashes.
+def fingerprints(df: DataFrame, part: Column) -> DataFrame:
+    """Per value of ``part``: row count and the sum of 64-bit row hashes.
 
     Equal fingerprints mean equal multisets of rows up to a hash collision
-    (about 2^-64 per month); computed with one map-side-combined aggregate.
+    (about 2^-64 per part); computed with one map-side-combined aggregate.
     """
     row_hash = F.xxhash64(*[F.col(c) for c in FCT_SALES.names]).cast("decimal(20,0)")
-    return df.groupBy(month_key("order_datetime").alias("m")).agg(
+    return df.groupBy(part.alias("part")).agg(
         F.count(F.lit(1)).alias("n"), F.sum(row_hash).alias("h"))
 
 
@@ -250,16 +250,17 @@ def reconcile_with_rebuild(store: PartitionedFactStore, rebuilt: DataFrame) -> l
     it is replaced. The run log gets an entry with the new high-water mark.
     """
     stored = store.read()
-    new = month_fingerprints(rebuilt)
+    month = month_key("order_datetime")
+    new = fingerprints(rebuilt, month)
     if stored is None:
-        months = [r[0] for r in new.select("m").collect()]
+        months = [r[0] for r in new.select("part").collect()]
     else:
-        old = month_fingerprints(stored)
-        pairs = old.alias("o").join(new.alias("n"), F.col("o.m").eqNullSafe(F.col("n.m")),
+        old = fingerprints(stored, month)
+        pairs = old.alias("o").join(new.alias("n"), F.col("o.part").eqNullSafe(F.col("n.part")),
                                     "full_outer")
         same = (F.col("o.n").eqNullSafe(F.col("n.n")) & F.col("o.h").eqNullSafe(F.col("n.h")))
         months = [r[0] for r in pairs.where(~same)
-                  .select(F.coalesce(F.col("o.m"), F.col("n.m"))).collect()]
+                  .select(F.coalesce(F.col("o.part"), F.col("n.part"))).collect()]
     if months:
         keep = F.coalesce(month_key("order_datetime").isin([m for m in months if m is not None]),
                           F.lit(False))

@@ -167,16 +167,6 @@ def segment_lookup_misses(stg_customers: DataFrame, stg_segments: DataFrame) ->
 
 # ---------------------------------------------------------------- jobs
 
-def mart_customer_loyalty_job(spark: SparkSession, location: str) -> DataFrame:
-    c = core(spark, location)
-    return mart_customer_loyalty(c.fct_sales(), c.dim_customers())
-
-
-def mart_segment_region_rollup_job(spark: SparkSession, location: str) -> DataFrame:
-    c = core(spark, location)
-    return mart_segment_region_rollup(c.fct_sales(), c.dim_customers(), c.dim_loyalty_segments())
-
-
 def customer_revenue_aggregated_job(spark: SparkSession, location: str) -> DataFrame:
     return customer_revenue_aggregated(core(spark, location).fct_sales())
 

@@ -104,9 +104,10 @@ def typed_payload(raw: DataFrame, col: str = "ordered_products"):
     return F.col(col).cast(ITEM_SCHEMA)
 
 
-def stg_sales_orders(raw: DataFrame) -> DataFrame:
+def stg_sales_orders(raw: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
     """E-commerce orders with ``order_datetime`` normalised to a timestamp and the
-    payloads (``ordered_products``, ``clicked_items``, ``promo_info``) untouched."""
+    payloads (``ordered_products``, ``clicked_items``, ``promo_info``) untouched;
+    ``extra`` columns of ``raw`` are carried along."""
     return cast_rename(drop_soft_deleted(raw), {
         "sales_order_id": ("id", "bigint"),
         "order_number": ("order_number", "string"),
@@ -119,6 +120,7 @@ def stg_sales_orders(raw: DataFrame) -> DataFrame:
         "clicked_items": ("clicked_items", None),
         "promo_info": ("promo_info", None),
         "_fivetran_synced": ("_fivetran_synced", "timestamp"),
+        **{name: (name, None) for name in extra},
     })
 
 

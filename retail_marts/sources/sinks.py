@@ -8,7 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
-from retail_marts.operators.contracts import Contract, check_contract, enforce_contract
+from retail_marts.operators.contracts import (
+    TABLE_DESCRIPTION,
+    Contract,
+    check_contract,
+    enforce_contract,
+)
 from retail_marts.session import job_folder
 
 
@@ -33,7 +38,8 @@ def table_sink(df: DataFrame, path: str, contract: Contract | None = None,
 
     With a ``contract``, names and types are checked before any job runs and a
     NULL in a required column fails the write job before it commits. Column
-    descriptions become column comments; with ``name`` the table is also
+    descriptions become column comments, and the table's ``description`` is stored with
+    them (read it back with ``table_description``); with ``name`` the table is also
     registered in the session catalog with ``description`` as its comment.
     Running it again with the same input gives the same table. ``precheck``
     also counts NULLs in required columns before writing (one extra pass) and
@@ -51,6 +57,10 @@ def table_sink(df: DataFrame, path: str, contract: Contract | None = None,
         description = description or contract.description
     if comments:
         df = with_comments(df, comments)
+    if description:
+        first, *others = df.columns
+        df = df.select(F.col(first).alias(first, metadata={**df.schema[first].metadata,
+                                                           TABLE_DESCRIPTION: description}), *others)
     spark = df.sparkSession
     if read_if_exists(spark, path) is not None:
         candidate = job_folder(spark, "candidate")
@@ -68,11 +78,14 @@ def table_sink(df: DataFrame, path: str, contract: Contract | None = None,
 
 
 def read_if_exists(spark: SparkSession, path: str) -> DataFrame | None:
-    """The Parquet table at ``path``, or None if nothing was stored there yet."""
+    """The Parquet table at ``path``, or None if nothing was stored there yet. A table that
+    is there but can't be read is an error, not a missing one."""
     try:
         return spark.read.parquet(path)
-    except AnalysisException:
-        return None
+    except AnalysisException as error:
+        if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return None
+        raise
 
 
 def replace_partitions(df: DataFrame, path: str, partition_by: Sequence[str]) -> None:

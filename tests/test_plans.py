@@ -21,8 +21,8 @@ def test_projection_reads_only_needed_columns(spark, sf001):
     assert "status" not in read_schema and "cancel_return_reason" not in read_schema
 
 
-JOBS = [core.fct_sales_full_load_job, marketing.mart_customer_loyalty_job,
-        marketing.mart_segment_region_rollup_job, marketing.customer_rfm_job,
+JOBS = [core.fct_sales_full_load_job, build.mart_customer_loyalty_job,
+        build.mart_segment_region_rollup_job, marketing.customer_rfm_job,
         marketing.loyalty_cohort_revenue_job, finance.b2b_account_summary_job,
         semantic.metrics_by_region_month_job, semantic.approx_basket_value_quantiles_job,
         checks.quality_report_job, checks.key_audit_job, audits.customer_validity_overlaps_job,

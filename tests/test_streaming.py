@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from retail_marts.plans.core import FCT_SALES
 from retail_marts.session import shared_root
 from retail_marts.sources.raw import RAW_SCHEMAS, RawTables
-from retail_marts.streaming import monitors
+from retail_marts.streaming import late_drops, monitors
 from retail_marts.streaming import sales as streamed
 from support import assert_matches_sql, compare_rows, spark_rows
 
@@ -105,8 +105,10 @@ def test_hourly_windows_drop_very_late_orders(spark):
          None, dt.datetime(2025, 3, 20, 11), None),
         (3, "SO-3", "2025-03-01 10:30:00", "C0000000003", None, 1, [("P", "x", 5.0, 1)], None,
          None, dt.datetime(2025, 3, 21, 10), None),
+        (5, "SO-5", "n/a", "C0000000003", None, 1, [("P", "x", 7.0, 1)], None,
+         None, dt.datetime(2025, 3, 21, 11), None),
     ]
-    landing = _folder(spark, "hourly_landing")
+    landing, folder = _folder(spark, "hourly_landing"), _folder(spark, "hourly")
     local = landing[len("file:"):] if landing.startswith("file:") else landing
     stamp = 1_700_000_000
     for i, row in enumerate(rows):
@@ -116,8 +118,24 @@ def test_hourly_windows_drop_very_late_orders(spark):
             path = os.path.join(local, name)
             if name.endswith(".parquet") and os.path.getmtime(path) > stamp + 1000:
                 os.utime(path, (stamp + i * 10, stamp + i * 10))
-    out = monitors.stream_hourly_revenue(spark, landing, _folder(spark, "hourly"), "2 days",
+    out = monitors.stream_hourly_revenue(spark, landing, folder, "2 days",
                                          max_files_per_trigger=1)
-    got = {r.window_start: r.revenue for r in spark.read.parquet(out).collect()}
-    # The first window closed before order 3 arrived; the last one is still open.
-    assert got == {dt.datetime(2025, 3, 1, 10): 6.0}
+    got = {(r.window_start, r.is_open): r.revenue for r in spark.read.parquet(out).collect()}
+    # The first window closed before order 3 arrived; the last one is still open. Order 5 has no time.
+    assert got == {(dt.datetime(2025, 3, 1, 10), False): 6.0, (dt.datetime(2025, 3, 20, 9), True): 2.0,
+                   (None, None): 7.0}
+    again = monitors.stream_hourly_revenue(spark, landing, folder, "2 days")
+    assert {(r.window_start, r.is_open): r.revenue for r in spark.read.parquet(again).collect()} == got
+
+
+def test_late_drops_match_sql_for_any_batches_and_after_restarts(spark, sf001, landing):
+    for files in (1, None):
+        assert_matches_sql(late_drops.stream_late_orders(spark, landing, _folder(spark, "late"),
+                                                         max_files_per_trigger=files),
+                           late_drops.HOURLY_REVENUE_LATE_DROPS_SQL, sf001)
+    arriving, folder = _folder(spark, "landing_late"), _folder(spark, "late_restart")
+    months = _land(spark, sf001, "sales_orders", arriving, months=[])
+    for part in (months[:9], months[9:]):
+        _land(spark, sf001, "sales_orders", arriving, months=part)
+        found = late_drops.stream_late_orders(spark, arriving, folder, max_files_per_trigger=5)
+    assert_matches_sql(found, late_drops.HOURLY_REVENUE_LATE_DROPS_SQL, sf001)
