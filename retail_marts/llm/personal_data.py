@@ -7,6 +7,10 @@ stands. How much a word reveals is measured over the whole corpus, in bits: the
 mutual information between word and value, as a share of the information in the value
 itself. Words above a first threshold are generalised, words above a second one removed,
 in every text, also where the value isn't.
+
+One text is no evidence: every rare word in it stands with its values only. A word counts if
+two different texts hold it together with the value, or if the value itself contains it, like
+the name in an address.
 """
 
 from __future__ import annotations
@@ -16,20 +20,23 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from retail_marts.llm.common import TEXT_KEY, free_name, stored, text_key
+from retail_marts.llm.common import TEXT_KEY, free_name, slices, stored, text_key
 
 #: Kinds of spans in the order in which they are listed; the last one is for revealing words.
 KINDS = ("email", "ip", "card", "phone", "term")
 #: Share of a value's information that a word must carry to be generalised, and to be removed.
 GENERALISE, REMOVE = 0.7, 0.9
-#: What a word reveals is multiplied by n / (n + DOUBT) if it stands with the value in n documents, as few can be
-#: chance. With 0.4 a word seen once, beside a value, is generalised; if other texts have it too, it stays.
+#: What a word reveals is multiplied by n / (n + DOUBT) if n different texts hold it and the value, as few can be
+#: chance. Words that are part of the value are certain.
 DOUBT = 0.4
+#: Texts that must hold a word together with a value.
+LEAST_TEXTS = 2
 #: Bits of the filter that finds the few words of a text that may be revealing, as a power of two.
 FILTER_BITS = 28
 
@@ -103,13 +110,6 @@ def _rest(text: str, spans: list[tuple[int, int, int]]) -> str:
     return "".join(out) + text[at:]
 
 
-def _rows(**fields: T.DataType) -> T.ArrayType:
-    return T.ArrayType(T.StructType([T.StructField(name, kind) for name, kind in fields.items()]))
-
-
-_INT = T.IntegerType()
-
-
 def _words(text: str) -> Iterator[tuple[str, int, int]]:
     """Each word with its place."""
     for match in (_WORD if text.isascii() else _PART).finditer(text):
@@ -124,45 +124,78 @@ def _different_words(text: str) -> set[str]:
     return {part for word in found for part in ([word] if word.isascii() else (w for w, _, _ in _words(word)))}
 
 
-@F.pandas_udf(T.StructType([T.StructField("values", T.ArrayType(T.LongType())),
-                            T.StructField("terms", T.ArrayType(T.LongType()))]))
-def _keys(texts: pd.Series) -> pd.DataFrame:
-    """Keys of the different values and of the different words of each text."""
-    values, terms = [], []
-    for text in texts:
-        text = text or ""
-        spans = personal_spans(text)
-        values.append(np.array([*{_value_key(text, *span) for span in spans}], np.int64))
-        words = {word.lower() for word in _different_words(_rest(text, spans))}
-        terms.append(np.array([*map(_key, words)], np.int64))
-    return pd.DataFrame({"values": values, "terms": terms})
-
-
-def revealing_terms(docs: DataFrame, text_col: str) -> DataFrame:
-    """(term, reveals) for the keys of words that reveal a value, ``reveals`` from
-    :data:`GENERALISE` to 1, counted over all documents."""
-
-    def or_any(keys: str) -> Column:
-        return F.concat(F.array(F.lit(None).cast("long")), keys)
-
-    # NULL stands for any value or any word, so one table has the documents of each, of both together and of all.
-    counts = stored(docs.select(_keys(text_col).alias("keys"))
-                    .select(F.explode(or_any("keys.values")).alias("value"), or_any("keys.terms").alias("terms"))
-                    .select("value", F.explode("terms").alias("term"))
-                    .groupBy("value", "term").agg(F.count(F.lit(1)).alias("n")), "words_and_values")
-    total = counts.where("value is null and term is null").first()
-    documents = total["n"] if total else 0
-    values = counts.where("value is not null and term is null").select("value", F.col("n").alias("with_value"))
-    terms = counts.where("value is null and term is not null").select("term", F.col("n").alias("with_term"))
-    # Common words stand with many values, but in few different numbers.
-    together = (counts.where("value is not null and term is not null")
-                .join(values.where(F.col("with_value") < documents), "value")
-                .select("term", F.col("n").alias("both"), "with_value").distinct())
-    information = F.log2(F.lit(float(documents)) / F.col("with_value"))
-    mutual = F.log2(F.col("both") * F.lit(float(documents)) / F.col("with_value") / F.col("with_term"))
-    sure = F.col("both") / (F.col("both") + DOUBT)
-    return (together.join(terms, "term").groupBy("term").agg(F.max(mutual / information * sure).alias("reveals"))
-            .where(F.col("reveals") >= GENERALISE))
+def _long_arrays(columns: list[list[list[int]]]) -> list[pa.Array]:
+    return [pa.array(column, pa.list_(pa.int64())) for column in columns]
+
+
+def _texts_with_values(docs: DataFrame, text_col: str) -> DataFrame:
+    """(text, copies, words, values, terms, own_values, own_terms): for each different text with
+    values their keys and those of its words. The last two list words that a value contains."""
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in slices(batches):
+            keys, columns = [], [[], [], [], []]
+            for text in part.column(0).to_pylist():
+                if not text or not (spans := personal_spans(text)):
+                    continue
+                terms = {word: _key(word) for word in {w.lower() for w in _different_words(_rest(text, spans))}}
+                values = {_value_key(text, *span): text[span[1]:span[2]].lower() for span in spans}
+                own = [(value, terms[word]) for value, written in values.items()
+                       for word in _different_words(written) if len(word) > 2 and word in terms]
+                keys.append(_key(text))
+                for column, found in zip(columns, (list(values), list(terms.values()), [v for v, _ in own],
+                                                   [t for _, t in own])):
+                    column.append(found)
+            yield pa.RecordBatch.from_arrays([pa.array(keys, pa.int64()), *_long_arrays(columns)], names=names)
+
+    names = ["text", "values", "terms", "own_values", "own_terms"]
+    arrays = ", ".join(f"`{name}` array<long>" for name in names[1:])
+    found = stored(docs.select(text_col).mapInArrow(read, f"text long, {arrays}"), "values_and_words")
+    copies = found.groupBy("text").agg(F.count(F.lit(1)).alias("copies"))
+    return stored(found.dropDuplicates(["text"]).join(copies, "text").withColumn("words", F.size("terms")),
+                  "texts_with_values")
+
+
+def suspect_terms(docs: DataFrame, text_col: str, documents: int) -> DataFrame:
+    """(term, both, with_value, sure) for words that may reveal a value: in how many documents
+    both stand, in how many the value, and how far the evidence goes.
+
+    Values that stand in the same texts are one class, and a class's longest text is only asked
+    for the words that its other texts hold. A long list of addresses is therefore never
+    paired with all words beside it.
+    """
+    texts = _texts_with_values(docs, text_col)
+    held = texts.select("text", "copies", "words", F.explode("values").alias("value"))
+    values = held.groupBy("value").agg(
+        F.bit_xor(F.xxhash64("text")).alias("class"), F.count(F.lit(1)).alias("texts"),
+        F.sum("copies").alias("with_value"), F.max(F.struct("words", "text", "copies")).alias("longest"))
+    of_class = ["class", "texts", "with_value", "longest"]
+    classes = (held.join(values.where((F.col("texts") >= LEAST_TEXTS) & (F.col("with_value") < documents)), "value")
+               .select("text", "copies", *of_class).distinct())
+    words = texts.select("text", "copies", F.explode("terms").alias("term"))
+    others = (classes.where(F.col("text") != F.col("longest.text")).join(words.drop("copies"), "text")
+              .groupBy("term", *of_class).agg(F.count(F.lit(1)).alias("n"), F.sum("copies").alias("both")))
+    in_longest = words.select(F.col("text").alias("_text"), F.col("term").alias("_term"))
+    also = F.col("_term").isNotNull().cast("long")
+    repeated = (others.join(in_longest, (F.col("longest.text") == F.col("_text")) & (F.col("term") == F.col("_term")), "left")
+                .select("term", (F.col("n") + also).alias("n"),
+                        (F.col("both") + also * F.col("longest.copies")).alias("both"), "with_value")
+                .where(F.col("n") >= LEAST_TEXTS)
+                .select("term", "both", "with_value", (F.col("n") / (F.col("n") + DOUBT)).alias("sure")))
+    own = (texts.select("copies", F.explode(F.arrays_zip("own_values", "own_terms")).alias("own"))
+           .groupBy(F.col("own.own_values").alias("value"), F.col("own.own_terms").alias("term"))
+           .agg(F.sum("copies").alias("both")).join(values.where(F.col("with_value") < documents), "value")
+           .select("term", "both", "with_value", F.lit(1.0).alias("sure")))
+    # Texts with values alone show already which words are too common.
+    seen = words.groupBy("term").agg(F.sum("copies").alias("with_term"))
+    return (repeated.unionByName(own).distinct().join(seen, "term")
+            .where(_reveals(documents) >= GENERALISE).drop("with_term"))
+
+
+def _reveals(documents: int) -> Column:
+    """The share of a value's information that a word carries."""
+    total = F.lit(float(documents))
+    return (F.log2(F.col("both") * total / F.col("with_value") / F.col("with_term"))
+            / F.log2(total / F.col("with_value")) * F.col("sure"))
 
 
 def _filter(terms: DataFrame) -> np.ndarray:
@@ -176,30 +209,34 @@ def _filter(terms: DataFrame) -> np.ndarray:
     return out.reshape(-1)
 
 
-def _scanner(spark: SparkSession, terms: DataFrame):
-    """A function of a text column: the values' spans, and the places of words that may be among ``terms``."""
-    shared = spark.sparkContext.broadcast(_filter(terms))
-
-    @F.pandas_udf(T.StructType([
-        T.StructField("spans", _rows(kind=_INT, start=_INT, end=_INT)),
-        T.StructField("near", _rows(term=T.LongType(), start=_INT, end=_INT))]))
-    def scan(texts: pd.Series) -> pd.DataFrame:
-        bits, known, spans, near = memoryview(shared.value), {}, [], []
-        for text in texts:
-            text = text or ""
-            found = personal_spans(text)
-            rest = _rest(text, found)
-            words = _different_words(rest)
-            for word in words.difference(known):
-                bit = (key := _key(word.lower())) % (1 << FILTER_BITS)
-                known[word] = key if bits[bit >> 3] >> (bit & 7) & 1 else None
-            places = _words(rest) if any(known[word] is not None for word in words) else ()
-            near.append([{"term": known[word], "start": start, "end": end} for word, start, end in places
-                         if known[word] is not None])
-            spans.append([{"kind": k, "start": a, "end": b} for k, a, b in found])
-        return pd.DataFrame({"spans": spans, "near": near})
-
-    return scan
+def _scan(docs: DataFrame, terms: DataFrame) -> DataFrame:
+    """``docs`` with the values' spans instead of the last column, the text, and the places of
+    words that may be among ``terms``; all as lists of numbers."""
+    shared = docs.sparkSession.sparkContext.broadcast(_filter(terms))
+    names = ["kinds", "starts", "ends", "terms", "term_starts", "term_ends"]
+
+    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        bits = memoryview(shared.value)
+        for part in slices(batches):
+            known, columns = {}, [[] for _ in names]
+            for text in part.column(part.num_columns - 1).to_pylist():
+                text = text or ""
+                found = personal_spans(text)
+                rest = _rest(text, found) if found else text
+                words = _different_words(rest)
+                for word in words.difference(known):
+                    bit = (key := _key(word.lower())) % (1 << FILTER_BITS)
+                    known[word] = key if bits[bit >> 3] >> (bit & 7) & 1 else None
+                near = [(known[word], start, end) for word, start, end in _words(rest) if known[word] is not None
+                        ] if any(known[word] is not None for word in words) else []
+                for column, numbers in zip(columns, [*(zip(*found) if found else ((),) * 3),
+                                                     *(zip(*near) if near else ((),) * 3)]):
+                    column.append(numbers)
+            yield pa.RecordBatch.from_arrays([*part.columns[:-1], *_long_arrays(columns)],
+                                             names=[*part.schema.names[:-1], *names])
+
+    kept = [f"`{field.name}` {field.dataType.simpleString()}" for field in docs.schema.fields[:-1]]
+    return docs.mapInArrow(scan, ", ".join([*kept, *(f"{name} array<long>" for name in names)]))
 
 
 def find_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -209,17 +246,25 @@ def find_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     Values have ``reveals`` 1. NULL and empty texts have no spans. Repeated rows count as
     documents of their own. An empty table gives an empty result; other columns are ignored.
     """
-    revealing = stored(revealing_terms(docs, text_col), "revealing_terms")
-    scan = _scanner(docs.sparkSession, revealing)
-    scanned = stored(docs.select(F.monotonically_increasing_id().alias("row"), F.col(id_col), text_key(text_col)
-                                 .alias(TEXT_KEY), scan(text_col).alias("found"))
-                     .select("row", id_col, TEXT_KEY, "found.spans", "found.near"), "personal_data")
-    near = scanned.select(F.col("row").alias("_row"), F.inline("near"))
-    added = (near.join(revealing, "term").groupBy("_row")
-             .agg(F.sort_array(F.collect_list(F.struct(F.lit(KINDS.index("term")).alias("kind"), "start", "end",
-                                                       "reveals"))).alias("_terms")))
-    values = F.transform("spans", lambda s: F.struct(s["kind"].alias("kind"), s["start"].alias("start"),
-                                                     s["end"].alias("end"), F.lit(1.0).alias("reveals")))
+    documents = docs.count()
+    suspects = stored(suspect_terms(docs, text_col, documents), "suspect_terms")
+    scanned = stored(_scan(docs.select(F.monotonically_increasing_id().alias("row"), F.col(id_col), text_key(text_col)
+                                       .alias(TEXT_KEY), F.col(text_col).alias("_text")), suspects), "personal_data")
+    near = scanned.select(F.col("row").alias("_row"), F.explode(F.arrays_zip("terms", "term_starts", "term_ends"))
+                          .alias("at")).select("_row", F.col("at.terms").alias("term"), F.col("at.term_starts").alias("start"),
+                                               F.col("at.term_ends").alias("end"))
+    with_term = (near.select("_row", "term").distinct().groupBy("term").agg(F.count(F.lit(1)).alias("with_term")))
+    revealing = (suspects.join(with_term, "term").groupBy("term").agg(F.max(_reveals(documents)).alias("reveals"))
+                 .where(F.col("reveals") >= GENERALISE))
+
+    def span(kind: Column, start: Column, end: Column, reveals: Column) -> Column:
+        return F.struct(kind.cast("int").alias("kind"), start.cast("int").alias("start"), end.cast("int").alias("end"),
+                        reveals.alias("reveals"))
+
+    added = near.join(revealing, "term").groupBy("_row").agg(F.sort_array(F.collect_list(
+        span(F.lit(KINDS.index("term")), F.col("start"), F.col("end"), F.col("reveals")))).alias("_terms"))
+    values = F.transform(F.arrays_zip("kinds", "starts", "ends"),
+                         lambda x: span(x["kinds"], x["starts"], x["ends"], F.lit(1.0)))
     spans = F.when(F.col("_terms").isNull(), values).otherwise(F.concat(values, "_terms"))
     return scanned.join(added, F.col("row") == F.col("_row"), "left").select(id_col, TEXT_KEY, spans.alias("spans"))
 

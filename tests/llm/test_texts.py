@@ -59,6 +59,28 @@ def test_personal_data_matches_plain_patterns_and_revealing_words_go(spark):
     assert clean[len(texts) - 1] == texts[-1]
 
 
+def test_one_text_is_no_evidence_but_a_name_in_an_address_is(spark):
+    rng = random.Random(5)
+    once = " ".join("".join(rng.choice("bcdfgaeiou") for _ in range(7)) for _ in range(60))
+    texts = [f"{once} write to quentin.okoro@example.org or ask Okoro", f"{once} write to quentin.okoro@example.org or ask Okoro",
+             "Dear Wilhelmina, reach me at wm@example.net soon", "Wilhelmina is away; mail wm@example.net then",
+             "we saw Wilhelmina there", "reach me soon, ask there or write"] + ["we ask and write or reach them"] * 50
+    marked = {r.doc_id: {texts[r.doc_id][s.start:s.end] for s in r.spans if s.kind == 4}
+              for r in personal_data.find_personal_data(table(spark, texts)).collect()}
+    assert marked[0] == marked[1] == {"Okoro"}
+    assert marked[2] == marked[3] == marked[4] == {"Wilhelmina"}
+    assert not marked[5] and not marked[6]
+
+
+def test_a_list_of_addresses_is_not_paired_with_every_word(spark):
+    words = " ".join(f"w{i}x" for i in range(3000))
+    pages = [f"{words} {' '.join(f'u{i}@example.org' for i in range(2000))} page {n}" for n in range(3)]
+    docs = table(spark, pages + [f"letter {i} to u{i}@example.org" for i in range(50)] + ["page"] * 60)
+    suspects = personal_data.suspect_terms(docs, "text", docs.count())
+    assert suspects.count() < 10_000
+    assert personal_data.find_personal_data(docs).count() == docs.count()
+
+
 def test_revealing_words_go_from_whole_texts_and_from_texts_without_the_value(spark):
     letter = "Dear Zanzibar, " + "it is a calm day and all is well. " * 20 + "Write to zed@example.org"
     texts = [letter] * 5 + ["it is a calm day, said Zanzibar; all is well. Write to me, dear"] + [
