@@ -253,7 +253,8 @@ def find_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     near = scanned.select(F.col("row").alias("_row"), F.explode(F.arrays_zip("terms", "term_starts", "term_ends"))
                           .alias("at")).select("_row", F.col("at.terms").alias("term"), F.col("at.term_starts").alias("start"),
                                                F.col("at.term_ends").alias("end"))
-    with_term = (near.select("_row", "term").distinct().groupBy("term").agg(F.count(F.lit(1)).alias("with_term")))
+    with_term = (scanned.select(F.explode(F.array_distinct("terms")).alias("term")).groupBy("term")
+                 .agg(F.count(F.lit(1)).alias("with_term")))
     revealing = (suspects.join(with_term, "term").groupBy("term").agg(F.max(_reveals(documents)).alias("reveals"))
                  .where(F.col("reveals") >= GENERALISE))
 
