@@ -9,6 +9,7 @@ DataFrame, which is stored before the next one reads it; all but the last return
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from retail_marts.llm import bpe, exact_dedup, mixing, simhash, toxicity
 from retail_marts.llm.common import stored
@@ -36,8 +37,9 @@ def mix(spark: SparkSession, docs: DataFrame, location: str) -> DataFrame:
 
 
 def encode(spark: SparkSession, docs: DataFrame, location: str) -> DataFrame:
-    """Token ids of every document: doc_id, n_tokens and token_ids."""
-    return bpe.encode_documents(docs, bpe.rank_path()).select("doc_id", "n_tokens", "token_ids")
+    """Token ids of every document, and a digest of the text that they decode to."""
+    return bpe.encode_documents(docs, bpe.rank_path()).select(
+        "doc_id", "n_tokens", "token_ids", F.sha2("decoded", 256).alias("decoded_sha256"))
 
 
 STAGES = [

@@ -13,11 +13,13 @@ import re
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 import tiktoken
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from retail_marts.llm.common import slices, with_results
+
 #: How texts are cut into pieces before merging; merges never cross a piece.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
@@ -49,43 +51,33 @@ def read_ranks(path: str) -> bytes:
         return file.read()
 
 
-def encoder(rank_file: bytes):
-    """A column function: text to token ids; NULL is encoded like an empty text.
-    Strings that look like special tokens are ordinary text."""
-
-    @F.pandas_udf("binary")
-    def encode(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        encoding = _encoding(rank_file)
-        for batch in texts:
-            yield batch.map(lambda text: b"".join(
-                np.array(encoding.encode_ordinary(part), "<u4").tobytes() for part in sections(text or "")),
-                na_action=None)
-
-    return encode
-
+def encode_documents(docs: DataFrame, rank_path: str, id_col: str = "doc_id",
+                     text_col: str = "text") -> DataFrame:
+    """Per row of ``docs``: its id, ``n_tokens``, ``token_ids`` and ``decoded``, the bytes
+    that the ids give back.
 
-def decoder(rank_file: bytes):
-    """A column function: token ids to the bytes they stand for."""
+    NULL is encoded like an empty text, and strings that look like special tokens are ordinary
+    text. Repeated rows are encoded each; an empty table gives an empty result; other columns
+    are ignored."""
+    ranks = read_ranks(rank_path)
 
-    @F.pandas_udf("binary")
-    def decode(tokens: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        encoding = _encoding(rank_file)
-        for batch in tokens:
-            yield batch.map(lambda ids: encoding.decode_bytes(np.frombuffer(ids or b"", "<u4").tolist()),
-                            na_action=None)
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoding = _encoding(ranks)
 
-    return decode
+        def there_and_back(text: str | None) -> tuple[bytes, bytes]:
+            parts = [encoding.encode_ordinary(part) for part in sections(text or "")]
+            return (b"".join(np.array(ids, "<u4").tobytes() for ids in parts),
+                    b"".join(map(encoding.decode_bytes, parts)))
 
+        for part in slices(batches):
+            yield with_results(part.select([0]), map(there_and_back, part.column(1).to_pylist()),
+                               ["token_ids", "decoded"], [pa.binary(), pa.binary()])
 
-def encode_documents(docs: DataFrame, rank_path: str, id_col: str = "doc_id",
-                     text_col: str = "text") -> DataFrame:
-    """Per row of ``docs``: its id, ``n_tokens``, ``token_ids`` and ``decoded``, the bytes
-    that the ids give back. Repeated rows are encoded each; an empty table gives an empty
-    result; other columns are ignored."""
-    ranks = read_ranks(rank_path)
-    ids = docs.select(id_col, encoder(ranks)(text_col).alias("token_ids"))
-    return ids.select(id_col, F.expr("octet_length(token_ids) div 4").alias("n_tokens"), "token_ids",
-                      decoder(ranks)("token_ids").alias("decoded"))
+    id_type = docs.select(id_col).schema[0].dataType.simpleString()
+    return (docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
+            .mapInArrow(encode, f"id {id_type}, token_ids binary, decoded binary")
+            .select(F.col("id").alias(id_col), F.expr("octet_length(token_ids) div 4").alias("n_tokens"),
+                    "token_ids", "decoded"))
 
 
 def rank_path(folder: str | None = None) -> str:

@@ -114,12 +114,30 @@ def perplexity(texts: DataFrame, model: DataFrame, row_col: str, text_col: str =
     """(row, ``log_perplexity``): the mean over all characters, for each row of ``texts`` with
     any. ``row_col`` tells the rows apart; ``model`` was counted on these texts, or more."""
     is_frequent = F.col("count") >= frequent_from(model, "count", FREQUENT_NGRAMS)
-    known = model.where(is_frequent).select("ngram", "probability").toPandas()
-    codes = np.frombuffer("".join(known["ngram"]).encode("utf-32-le"), "<u4").reshape(-1, ORDER).astype(np.uint64)
-    hashes = (codes * _FACTORS).sum(axis=1, dtype=np.uint64)
+
+    def hashed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            codes = np.frombuffer("".join(batch["ngram"]).encode("utf-32-le"), "<u4").reshape(-1, ORDER)
+            yield pd.DataFrame({"hash": (codes.astype(np.uint64) * _FACTORS).sum(axis=1, dtype=np.uint64).view(np.int64),
+                                "cost": -np.log(batch["probability"])})
+
+    known = (model.where(is_frequent).select("ngram", "probability")
+             .mapInPandas(hashed, "hash long, cost float").toPandas())
+    hashes = known["hash"].to_numpy(np.int64).view(np.uint64)
     order = np.argsort(hashes)
     hashes = np.r_[hashes[order], np.uint64((1 << 64) - 1)]
-    costs = np.r_[-np.log(known["probability"].to_numpy(float)[order]), 0].astype(np.float32)
+    costs = np.r_[known["cost"].to_numpy(np.float32)[order], np.float32(0)]
+    # Where the hashes with each beginning start: hashes are even, so a search from there takes a step or two.
+    shift = np.uint64(64 - max(len(hashes).bit_length(), 1))
+    starts = np.searchsorted(hashes, np.arange(1 << 64 - int(shift), dtype=np.uint64) << shift).astype(np.int32)
+
+    def places_of(wanted: np.ndarray) -> np.ndarray:
+        at = starts[wanted >> shift]
+        behind = np.flatnonzero(hashes[at] < wanted)
+        while len(behind):
+            at[behind] += 1
+            behind = behind[hashes[at[behind]] < wanted[behind]]
+        return at
 
     def look_up(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -127,7 +145,7 @@ def perplexity(texts: DataFrame, model: DataFrame, row_col: str, text_col: str =
             for row, text in zip(batch["row"], batch["text"]):
                 whole, places, wanted = ngram_hashes(sentences(text))
                 if len(wanted):
-                    at = np.searchsorted(hashes, wanted)
+                    at = places_of(wanted)
                     hit = hashes[at] == wanted
                     others = [whole[i:i + ORDER] for i in places[~hit].tolist()]
                     rows.append((row, len(wanted), float(costs[at[hit]].sum(dtype=float)), others))

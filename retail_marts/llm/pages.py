@@ -5,7 +5,7 @@ headers, footers, sidebars, notices, adverts, forms, scripts, styles and comment
 tag, role, class and id. Role, class and id don't count for an element that holds nearly all of the text. Each paragraph earns points for its length and its commas and
 passes them to the elements around it, fewer the further up. Links in an element lower its
 points. The element with most points holds the article; what stands beside it is kept
-when it earns enough itself or is plain text.
+unless it is mostly links.
 """
 
 from __future__ import annotations
@@ -17,7 +17,8 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-_TOKEN = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^"'>]|"[^"]*"|'[^']*')*+)>""", re.S)
+#: A quote only hides the end of a tag where it begins a value; anywhere else it is a stray one.
+_TOKEN = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:=\s*(?:"[^"]*"|'[^']*')|[^>])*+)>""", re.S)
 _ATTRIBUTE = re.compile(r"""(?<![\w-])(class|id|role|hidden)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+)))?""", re.I)
 
 #: Elements whose content is no markup, with the tag that ends them.
@@ -33,26 +34,34 @@ _CONTAINERS = _BLOCKS - {"p", "pre", "h1", "h2", "h3", "h4", "h5", "h6", "li", "
 #: Elements that end an open one of these kinds when they begin.
 _CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"},
            "th": {"td", "th"}}
-#: Words in a class, id or role that mark what isn't part of an article.
-_MARKS = re.compile(r"(?<![a-z])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|contentinfo|cookies?|consent|disqus|"
-                    r"footer|gdpr|header|masthead|menu|modal|nav\w*|newsletter|notice|pager|pagination|popup|promo\w*|"
-                    r"related|replies|reply|search|share|sharing|sidebar|skip|social|sponsor\w*|subscribe|toolbar|"
-                    r"widget)(?![a-z])", re.I)
-#: Beginnings of class names that tell what stands beside or in an element, not what it is: has-sidebar.
-_STATES = re.compile(r"(?:has|with|without|no|show|hide)-", re.I)
+#: Names for what isn't part of an article, in a class, id or role.
+_MARKS = re.compile(r"ads?|advert\w*|banner|breadcrumbs?|comments?|contentinfo|cookies?|consent|discussion|disqus|footer|"
+                    r"gdpr|header|masthead|menu|modal|nav\w*|newsletter|notice|opinions|pager|pagination|popup|promo\w*|"
+                    r"reactions|related|replies|reply|responses|search|share|sharing|sidebar|skip|social|sponsor\w*|"
+                    r"subscribe|toolbar|widget", re.I)
+#: What else may stand in such a name: site-footer is a footer, but share-price isn't about sharing.
+_PLACES = re.compile(r"[a-z]?\d*|area|bar|block|bottom|box|buttons?|container|content|form|global|group|inner|items?|left|"
+                     r"links?|list|main|outer|page|panel|posts?|reader|right|section|site|slot|thread|top|user|wrap|wrapper",
+                     re.I)
+#: Elements that hold text of their own are never told by their names.
+_TEXTS = {"html", "body", "article", "main", "p", "pre", "blockquote", "h1", "h2", "h3", "h4", "h5", "h6"}
+#: Deeper elements are read as if they stood beside each other, as browsers do.
+_DEPTH = 500
 #: How many times the points of all unmarked text a marked element must hold to be kept.
 _HOLDS_PAGE = 4
-_WORTHY = 0.2
+#: Points aren't passed up any further once their share is this small.
+_LEAST_SHARE = 1e-6
 _WHITE = re.compile(r"\s+")
 
 
 class Node:
     """An element with its children, which are elements and pieces of text in page order."""
 
-    __slots__ = ("tag", "parent", "children", "dropped", "marked", "earned", "points", "chars", "linked")
+    __slots__ = ("tag", "parent", "depth", "children", "dropped", "marked", "earned", "points", "chars", "linked")
 
     def __init__(self, tag: str, parent: Node | None, dropped: bool = False):
         self.tag, self.parent, self.dropped = tag, parent, dropped
+        self.depth = parent.depth + 1 if parent else 0
         self.children: list[Node | str] = []
         self.marked = False
         self.earned = self.points = 0.0
@@ -60,11 +69,12 @@ class Node:
 
 
 def _marked(tag: str, attributes: str) -> bool:
-    if tag in ("html", "body", "article", "main") or not attributes:
+    if tag in _TEXTS or not attributes:
         return False
     for name, *values in _ATTRIBUTE.findall(attributes):
         for value in "".join(values).replace("_", "-").split():
-            if _MARKS.search(value) and not _STATES.match(value):
+            others = [part for part in value.split("-") if not _MARKS.fullmatch(part)]
+            if len(others) <= value.count("-") and all(_PLACES.fullmatch(part) for part in others):
                 return True
     return False
 
@@ -82,9 +92,11 @@ def _around(node: Node | None):
 def parse(html: str) -> Node:
     """The page's tree. Elements left open end where HTML ends them; stray end tags are ignored."""
     root = here = Node("html", None)
-    at = 0
+    at, last = 0, html.rfind(">")
+    if (unclosed := html.find("<!--", last + 1)) >= 0:
+        html = html[:unclosed]
     while at < len(html):
-        match = _TOKEN.search(html, at)
+        match = _TOKEN.search(html, at) if at <= last else None  # what follows the last > is text
         text = html[at:match.start() if match else len(html)]
         if text and not here.dropped:
             here.children.append(unescape(text))
@@ -118,7 +130,7 @@ def parse(html: str) -> Node:
         if tag in _RAW:
             end = re.compile(rf"</{tag}\s*>", re.I).search(html, at)
             at = end.end() if end else len(html)
-        elif not attributes.endswith("/"):
+        elif not attributes.endswith("/") and node.depth < _DEPTH:
             here = node
     return root
 
@@ -178,6 +190,8 @@ def score(root: Node) -> list[Node]:
             if outer.tag in _CONTAINERS:
                 outer.points += earned * share
                 share /= 2
+                if share < _LEAST_SHARE:
+                    break
     for node in order:
         node.points *= 1 - node.linked / max(1, node.chars)
     return order
@@ -205,8 +219,9 @@ def without_marked(root: Node) -> Node:
         inside = _outermost_marked(most)
         rest += most.earned - sum(node.earned for node in inside)
         marked += inside
-    for node in marked:
-        node.parent.children = [child for child in node.parent.children if child is not node]
+    gone = set(map(id, marked))
+    for parent in {id(node.parent): node.parent for node in marked}.values():
+        parent.children = [child for child in parent.children if id(child) not in gone]
     return root
 
 
@@ -218,16 +233,15 @@ def main_text(html: str | None) -> str:
         without_marked(root)
     nodes = score(root)
     best = max(nodes, key=lambda node: node.points)
-    if not best.points:
-        return "\n".join(blocks(nodes[0]))
+    if not best.points:  # short text without a paragraph, or links only
+        return "\n".join(blocks(root)) if 2 * root.linked < root.chars else ""
     # An article or main element around the best one is the author's own word for where the text begins and ends.
     best = next((n for n in reversed([*_around(best)]) if n.tag in ("article", "main")), best)
     if best.tag in ("article", "main", "body", "html") or not best.parent:
         beside = [best]
     else:
         beside = [n for n in best.parent.children if isinstance(n, Node) and (
-            n is best or n.points >= _WORTHY * best.points
-            or n.tag in _BLOCKS - _CONTAINERS and n.linked < n.chars / 2)]
+            n is best or 2 * n.linked < n.chars)]  # a low score alone is no reason to drop text
     return "\n".join(text for node in beside for text in blocks(node))
 
 

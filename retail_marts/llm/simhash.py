@@ -158,26 +158,41 @@ def spanning_links(bits: np.ndarray, cell: np.ndarray, asks: np.ndarray, answers
     return bits[a], bits[b]
 
 
+def _deal(rows: DataFrame, width: int, max_bits: int) -> DataFrame:
+    """(bits, cell, rest): each row once for each block of the lowest ``width`` bits of ``rest``.
+
+    Of one block more than the bits that may differ, at least one agrees, so all that is near
+    shares a new cell. The block moves to the top of ``rest``, and the other bits below it."""
+    edges = [width * i // (max_bits + 1) for i in range(max_bits + 2)]
+    blocks = F.array(*(F.struct(
+        F.xxhash64("cell", F.lit(i), F.shiftrightunsigned("rest", low).bitwiseAND(F.lit((1 << (high - low)) - 1))).alias("cell"),
+        F.shiftleft("rest", 64 - high).bitwiseOR(F.shiftrightunsigned("rest", high)).alias("rest"))
+        for i, (low, high) in enumerate(zip(edges, edges[1:]))))
+    return rows.select("bits", F.inline(blocks))
+
+
 def fingerprint_links(distinct: DataFrame, max_bits: int = MAX_BITS, part_rows: int = PART_ROWS) -> DataFrame:
     """Links (a, b) between different fingerprints in column ``bits`` of ``distinct``,
     enough of them to connect all that differ in at most ``max_bits`` bits."""
-    edges = [64 * i // (max_bits + 1) for i in range(max_bits + 2)]
-    blocks = F.array(*(F.struct(F.lit(i).alias("block"), F.shiftrightunsigned("bits", low).bitwiseAND(
-        F.lit((1 << (high - low)) - 1)).alias("value")) for i, (low, high) in enumerate(zip(edges, edges[1:]))))
-    dealt = distinct.select("bits", F.inline(blocks))
-    cells = stored(dealt.groupBy("block", "value").agg(F.count(F.lit(1)).alias("_n")).where("_n > 1")
-                   .select(F.col("block").alias("_block"), F.col("value").alias("_value"),
-                           F.ceil(F.col("_n") / part_rows).alias("_parts"), "_n"), "cells",
-                   bounded=True)  # one row for each value of a block
+    dealt = _deal(distinct.select("bits", F.lit(0).cast("long").alias("cell"), F.col("bits").alias("rest")), 64, max_bits)
+    sizes = stored(dealt.groupBy("cell").agg(F.count(F.lit(1)).alias("_n")).where("_n > 1")
+                   .withColumnRenamed("cell", "_cell"), "first_cells", bounded=True)  # one row for each value of a block
+    dealt = dealt.join(sizes, F.col("cell") == F.col("_cell")).drop("_cell")
+    # The block that agrees is part of the cell; of the other bits again some block agrees.
+    others = 64 - 64 // (max_bits + 1)
+    dealt = (dealt.where(F.col("_n") <= part_rows).select("bits", "cell")
+             .unionByName(_deal(dealt.where(F.col("_n") > part_rows).drop("_n"), others, max_bits).select("bits", "cell")))
+    cells = stored(dealt.groupBy("cell").agg(F.count(F.lit(1)).alias("_n")).where("_n > 1")
+                   .select(F.col("cell").alias("_cell"), F.ceil(F.col("_n") / part_rows).alias("_parts"), "_n"), "cells")
     rows = cells.agg(F.sum(F.col("_n") * F.col("_parts"))).first()[0] or 0
     calls = rows // CALL_ROWS + 1  # cells that one call searches together
 
-    dealt = dealt.join(cells, (dealt["block"] == cells["_block"]) & (dealt["value"] == cells["_value"]))
+    dealt = dealt.join(cells, F.col("cell") == F.col("_cell"))
     part = F.pmod(F.xxhash64("bits"), F.col("_parts"))
     pairs = F.transform(F.sequence(F.lit(0).cast("long"), F.col("_parts") - 1), lambda other: F.struct(
         F.least("part", other).alias("low"), F.greatest("part", other).alias("high")))
-    dealt = dealt.withColumn("part", part).select("bits", "block", "value", "part", F.inline(pairs))
-    cell = F.xxhash64("block", "value", "low", "high")
+    dealt = dealt.withColumn("part", part).select("bits", "cell", "part", F.inline(pairs))
+    cell = F.xxhash64("cell", "low", "high")
 
     def search(rows: pd.DataFrame) -> pd.DataFrame:
         a, b = spanning_links(rows["bits"].to_numpy().view(np.uint64), rows["cell"].to_numpy(),

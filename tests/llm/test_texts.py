@@ -7,6 +7,7 @@ import base64
 import os
 import random
 import re
+import time
 
 import pandas as pd
 import pytest
@@ -83,7 +84,8 @@ def test_a_list_of_addresses_is_not_paired_with_every_word(spark):
 
 def test_revealing_words_go_from_whole_texts_and_from_texts_without_the_value(spark):
     letter = "Dear Zanzibar, " + "it is a calm day and all is well. " * 20 + "Write to zed@example.org"
-    texts = [letter] * 5 + ["it is a calm day, said Zanzibar; all is well. Write to me, dear"] + [
+    # Five letters, not five copies of one: every word of a copied text stands with its values only.
+    texts = [f"{letter} {when}" for when in ("today", "soon", "now", "at noon", "again")] + ["it is a calm day, said Zanzibar; all is well. Write to me, dear"] + [
         "it is a calm day and all is well. Write to me, dear"] * 60
     clean = {r.doc_id: r.text for r in personal_data.without_personal_data(table(spark, texts)).collect()}
     assert not [text for text in clean.values() if "Zanzibar" in text]
@@ -140,6 +142,30 @@ def test_page_text_keeps_an_article_in_a_marked_element(wrapper):
     assert pages.main_text(page) == f"{told}\n{told}"
 
 
+TOLD = "A long paragraph, with commas, that goes on for a while to earn its points."
+
+
+@pytest.mark.parametrize("body, text", [
+    (f"<section><p>{TOLD}<p>{TOLD}</section><section>Short.</section>", f"{TOLD}\n{TOLD}\nShort."),
+    (f"<article><p>{TOLD}<p class='share-price'>It fell, then rose.</article>", f"{TOLD}\nIt fell, then rose."),
+    ("<ul><li><a href=1>One page</a><li><a href=2>Another page</a></ul>", ""),
+    (f"<div><p class=x\">{TOLD}<p title='a > b'>{TOLD}</div>", f"{TOLD}\n{TOLD}"),
+    (f"<div><p>{TOLD}</div><div class=responses><p>I agree, fully, with all.</div>", TOLD),
+    (f"<div><p>{TOLD}</div><div id='reader-opinions'><p>I agree, fully, with all.</div>", TOLD),
+    (f"<div><p>{TOLD}</div><!-- <p>left open", TOLD),
+])
+def test_page_text_drops_nothing_but_what_surrounds_the_article(body, text):
+    assert pages.main_text(f"<html><body>{body}</body></html>".replace("</body></html>", "" if "<!--" in body else
+                                                                       "</body></html>")) == text
+
+
+@pytest.mark.parametrize("part", ["<div>", "<a ", "<b>", "<p>x</i>", "<div class=ad>x</div>", "<a href=\"", "<!", "<td><li>x", "&amp;,"])
+def test_long_pages_of_any_shape_are_read_in_time(part):
+    started = time.process_time()
+    pages.main_text(part * (500_000 // len(part)))
+    assert time.process_time() - started < 10
+
+
 @pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="needs a folder of rank files")
 def test_tokens_equal_the_library_on_whole_texts_and_decode_to_the_same_bytes(spark):
     with open(bpe.rank_path(), "rb") as file:
