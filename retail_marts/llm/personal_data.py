@@ -140,7 +140,7 @@ def _texts_with_values(docs: DataFrame, text_col: str) -> DataFrame:
                 terms = {word: _key(word) for word in {w.lower() for w in _different_words(_rest(text, spans))}}
                 values = {_value_key(text, *span): text[span[1]:span[2]].lower() for span in spans}
                 own = [(value, terms[word]) for value, written in values.items()
-                       for word in _different_words(written) if len(word) > 2 and word in terms]
+                       for word in _different_words(written) if len(word) > 1 and word in terms]
                 keys.append(_key(text))
                 for column, found in zip(columns, (list(values), list(terms.values()), [v for v, _ in own],
                                                    [t for _, t in own])):

@@ -85,8 +85,9 @@ def test_a_list_of_addresses_is_not_paired_with_every_word(spark):
 def test_revealing_words_go_from_whole_texts_and_from_texts_without_the_value(spark):
     letter = "Dear Zanzibar, " + "it is a calm day and all is well. " * 20 + "Write to zed@example.org"
     # Five letters, not five copies of one: every word of a copied text stands with its values only.
-    texts = [f"{letter} {when}" for when in ("today", "soon", "now", "at noon", "again")] + ["it is a calm day, said Zanzibar; all is well. Write to me, dear"] + [
-        "it is a calm day and all is well. Write to me, dear"] * 60
+    texts = [f"{letter} {when}" for when in ("today", "soon", "now", "at noon", "again")]
+    texts += ["it is a calm day, said Zanzibar; all is well. Write to me, dear"]
+    texts += ["it is a calm day and all is well. Write to me, dear"] * 60
     clean = {r.doc_id: r.text for r in personal_data.without_personal_data(table(spark, texts)).collect()}
     assert not [text for text in clean.values() if "Zanzibar" in text]
     assert "calm day" in clean[0] and "calm day" in clean[5] and clean[6] == texts[6]
@@ -95,6 +96,7 @@ def test_revealing_words_go_from_whole_texts_and_from_texts_without_the_value(sp
 def test_short_words_numbers_and_rare_values_are_looked_at(spark):
     texts = ["ask Kim or A1234 at kim@example.org", "ask A1234, that is Kim, at kim@example.org", "ask 王伟 at wei@example.org",
              "we ask 李娜的同事, or Bo at bo@example.org"] + ["we ask that or is at 同事"] * 90 + ["Kim is at A1234"]
+    texts += ["王伟 is at wei@example.org", "is that 李娜 at bo@example.org"]  # a second text for what no address contains
     clean = {r.doc_id: r.text for r in personal_data.without_personal_data(table(spark, texts)).collect()}
     left = " ".join(clean.values())
     assert not [word for word in ("Kim", "A1234", "王伟", "李娜", "Bo", "@") if word in left]
