@@ -3,7 +3,19 @@ inside a query, and no plan pairs up rows without a key."""
 
 import pytest
 
-from retail_marts.plans import audits, checks, core, finance, history, marketing, semantic, staging
+from retail_marts.plans import (
+    audits,
+    baskets,
+    checks,
+    core,
+    finance,
+    history,
+    loyalty,
+    marketing,
+    restatement,
+    semantic,
+    staging,
+)
 
 
 def plan(df) -> str:
@@ -21,8 +33,20 @@ def test_projection_reads_only_needed_columns(spark, sf001):
     assert "status" not in read_schema and "cancel_return_reason" not in read_schema
 
 
-JOBS = [core.fct_sales_full_load_job, build.mart_customer_loyalty_job,
-        build.mart_segment_region_rollup_job, marketing.customer_rfm_job,
+def loyalty_mart(spark, location):
+    models = core.core(spark, location)
+    return marketing.mart_customer_loyalty(models.fct_sales(), models.dim_customers())
+
+
+def region_rollup(spark, location):
+    models = core.core(spark, location)
+    return marketing.mart_segment_region_rollup(models.fct_sales(), models.dim_customers(),
+                                                models.dim_loyalty_segments())
+
+
+JOBS = [core.fct_sales_full_load_job, loyalty_mart, region_rollup, marketing.customer_rfm_job,
+        baskets.products_bought_together_job, restatement.monthly_revenue_restatement_job,
+        loyalty.loyalty_tier_review_job,
         marketing.loyalty_cohort_revenue_job, finance.b2b_account_summary_job,
         semantic.metrics_by_region_month_job, semantic.approx_basket_value_quantiles_job,
         checks.quality_report_job, checks.key_audit_job, audits.customer_validity_overlaps_job,
