@@ -14,17 +14,22 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+import xxhash
+import zstandard
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from retail_marts.llm.common import frequent_from, stored
+from retail_marts.llm.common import frequent_from, slices, stored
 
 #: Characters in an n-gram: one that is predicted, and those before it.
 ORDER = 5
 #: Most n-grams that travel with the tasks, twelve bytes each.
 FREQUENT_NGRAMS = 1_000_000
-#: Characters counted at a time by a task.
-BLOCK_CHARS = 3_000_000
+#: Characters counted at a time by a task, and dealt out at a time.
+BLOCK_CHARS, DEALT_CHARS = 3_000_000, 12_000_000
+#: Characters that one task counts in all, about.
+TASK_CHARS = 16_000_000
 
 _SENTENCE_END = re.compile(rb"(?<=[.!?])[ \t-\r]+|\n")
 _START = "\n" * (ORDER - 1)
@@ -50,12 +55,39 @@ def ngram_hashes(parts: Iterable[str]) -> tuple[str, np.ndarray, np.ndarray]:
     return text, places, hashes[places]
 
 
+def _hash(sentence: str) -> int:
+    return xxhash.xxh64_intdigest(sentence)
+
+
 def count_ngrams(texts: DataFrame, text_col: str = "text") -> DataFrame:
-    """(ngram, count) over all different sentences."""
-    def split(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            yield pd.DataFrame({"sentence": list({part for text in batch["text"] for part in sentences(text)})},
-                               dtype=object)
+    """(ngram, count) over all different sentences.
+
+    Equal sentences meet in one task. Sentences with the same destination travel compressed
+    together; a task keeps only hashes of those that it has counted."""
+    spark = texts.sparkSession
+    texts = texts.select(F.col(text_col).alias("text"))
+    chars = texts.agg(F.sum(F.char_length("text"))).first()[0] or 0
+    tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), chars // TASK_CHARS + 1)
+
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def packed(parts):
+            packer, dealt = zstandard.ZstdCompressor(), {}
+            for part in parts:
+                dealt.setdefault(_hash(part) % tasks, []).append(part)
+            names = ["task", "sentences"]
+            yield pa.RecordBatch.from_arrays([
+                pa.array(list(dealt), pa.int64()),
+                pa.array([packer.compress("\n".join(group).encode()) for group in dealt.values()], pa.binary())], names)
+
+        parts, size = set(), 0
+        for batch in slices(batches):
+            for text in batch.column(0).to_pylist():
+                parts.update(sentences(text))
+                size += len(text or "")
+                if size > DEALT_CHARS:
+                    yield from packed(parts)
+                    parts, size = set(), 0
+        yield from packed(parts)
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         def counted(parts):
@@ -63,27 +95,30 @@ def count_ngrams(texts: DataFrame, text_col: str = "text") -> DataFrame:
             _, first, counts = np.unique(hashes, return_index=True, return_counts=True)
             return pd.DataFrame({"ngram": [text[i:i + ORDER] for i in places[first].tolist()], "count": counts})
 
-        parts, size = [], 0
+        seen, parts, size = set(), [], 0
         for batch in batches:
-            parts.extend(batch["sentence"])
-            size += int(batch["sentence"].map(len).sum())
-            if size > BLOCK_CHARS:
-                yield counted(parts)
-                parts, size = [], 0
-        yield counted(parts)
-
-    different = texts.select(F.col(text_col).alias("text")).mapInPandas(split, "sentence string").distinct()
-    return different.mapInPandas(count, "ngram string, count long").groupBy("ngram").agg(F.sum("count").alias("count"))
-
-
-def _discount(types: DataFrame) -> Column:
-    """What is taken off a count, by how many n-grams were seen once, twice, three and four times."""
-    once, twice, thrice, four = types.agg(*(F.count_if(F.col("count") == n) for n in range(1, 5))).first()
-    share = once / (once + 2 * twice) if once else 0.0
-    amounts = [n - (n + 1) * share * more / seen if seen else 0.0
-               for n, seen, more in ((1, once, twice), (2, twice, thrice), (3, thrice, four))]
-    one, two, more = (F.lit(min(max(amount, 0.0), float(n))) for n, amount in enumerate(amounts, 1))
-    return F.when(F.col("count") == 1, one).when(F.col("count") == 2, two).otherwise(more)
+            for group in batch["sentences"]:
+                for part in zstandard.ZstdDecompressor().decompress(group).decode().split("\n"):
+                    if (key := _hash(part)) not in seen:
+                        seen.add(key)
+                        parts.append(part)
+                        size += len(part)
+                if size > BLOCK_CHARS:
+                    yield counted(parts)
+                    parts, size = [], 0
+        if parts:
+            yield counted(parts)
+
+    dealt = texts.mapInArrow(deal, "task long, sentences binary").repartition(tasks, "task")
+    return (dealt.select("sentences").mapInPandas(count, "ngram string, count long")
+            .groupBy("ngram").agg(F.sum("count").alias("count")))
+
+
+def _discounts(seen: list[int]) -> list[float]:
+    """What is taken off counts of one, two, and three or more, by how many n-grams were seen
+    once, twice, three and four times."""
+    share = seen[0] / (seen[0] + 2 * seen[1]) if seen[0] else 0.0
+    return [min(max(n - (n + 1) * share * seen[n] / seen[n - 1] if seen[n - 1] else 0.0, 0.0), float(n)) for n in (1, 2, 3)]
 
 
 def kneser_ney(counts: DataFrame) -> DataFrame:
@@ -91,23 +126,32 @@ def kneser_ney(counts: DataFrame) -> DataFrame:
 
     Shorter n-grams count by how many different characters they follow. Each order is mixed
     with the one below, and the shortest with an even chance for every character seen."""
-    types = {ORDER: stored(counts, "ngram_counts")}
+    counts = stored(counts, "ngram_counts")
+    shorter = (counts.select(F.inline(F.array(*(F.struct(
+                   F.lit(n).alias("n"), F.substring("ngram", ORDER - n + 1, n).alias("ngram"),
+                   F.substring("ngram", ORDER - n, 1).alias("before")) for n in range(1, ORDER)))))
+               .distinct().groupBy("n", "ngram").agg(F.count(F.lit(1)).alias("count")))
+    types = stored(counts.select(F.lit(ORDER).alias("n"), "ngram", "count").unionByName(shorter), "ngram_types")
+    seen = {row[0]: row[1:] for row in types.groupBy("n").agg(
+        *(F.count_if(F.col("count") == n) for n in range(1, 5)), F.count(F.lit(1))).collect()}
+    amounts = [amount for n in range(1, ORDER + 1) for amount in _discounts(seen.get(n, (0,) * 5))]
+    discount = F.get(F.array(*map(F.lit, amounts)), (3 * (F.col("n") - 1) + F.least("count", F.lit(3)) - 1).cast("int"))
+
+    keyed = types.withColumn("discount", discount).withColumn("context", F.expr("substring(ngram, 1, n - 1)"))
+    contexts = keyed.groupBy("n", "context").agg(F.sum("count").alias("total"), F.sum("discount").alias("freed"))
+    orders = stored(keyed.join(contexts, ["n", "context"]).select(
+        "n", "ngram", "count", ((F.col("count") - F.col("discount")) / F.col("total")).alias("own"),
+        (F.col("freed") / F.col("total")).alias("left")), "ngram_orders")
+
+    found = orders.where(F.col("n") == ORDER).select("ngram", "count", F.col("own").alias("probability"), "left")
     for n in range(ORDER - 1, 0, -1):
-        types[n] = stored(types[n + 1].groupBy(F.substring("ngram", 2, n).alias("ngram"))
-                          .agg(F.count(F.lit(1)).alias("count")), f"ngram_types_{n}")
-    lower = types[1].select(F.lit("").alias("suffix")).distinct().withColumn(
-        "lower", F.lit(1.0 / max(types[1].count(), 1)))
-    found = None
-    for n in range(1, ORDER + 1):
-        keyed = types[n].select("ngram", "count", _discount(types[n]).alias("discount"),
-                                F.substring("ngram", 1, n - 1).alias("context"),
-                                F.substring("ngram", 2, n - 1).alias("suffix"))
-        contexts = keyed.groupBy("context").agg(F.sum("count").alias("total"), F.sum("discount").alias("freed"))
-        found = stored(keyed.join(contexts, "context").join(lower, "suffix").select(
-            "ngram", "count", ((F.col("count") - F.col("discount") + F.col("freed") * F.col("lower"))
-                               / F.col("total")).alias("probability")), f"ngram_model_{n}")
-        lower = found.select(F.col("ngram").alias("suffix"), F.col("probability").alias("lower"))
-    return found
+        lower = orders.where(F.col("n") == n).select(F.col("ngram").alias("suffix"), "own", F.col("left").alias("lower"))
+        found = found.join(lower, F.substring("ngram", ORDER - n + 1, n) == F.col("suffix")).select(
+            "ngram", "count", (F.col("probability") + F.col("left") * F.col("own")).alias("probability"),
+            (F.col("left") * F.col("lower")).alias("left"))
+    even = 1.0 / max(seen.get(1, (0,) * 5)[4], 1)
+    return stored(found.select("ngram", "count", (F.col("probability") + F.col("left") * even).alias("probability")),
+                  "ngram_model")
 
 
 def perplexity(texts: DataFrame, model: DataFrame, row_col: str, text_col: str = "text") -> DataFrame:
