@@ -363,7 +363,7 @@ def scored(aligned: DataFrame, counts: DataFrame) -> DataFrame:
     rest are joined.
     """
     is_frequent = F.col("documents") >= frequent_from(counts, "documents", FREQUENT_PAIRS)
-    known = counts.where(is_frequent).toPandas().sort_values("pair")
+    known = counts.where(is_frequent).toArrow().sort_by("pair")
     pair, documents, best = (known[c].to_numpy() for c in ("pair", "documents", "best"))
     pair = np.r_[pair, np.iinfo(np.int64).max].astype(np.int64)
     documents, best = np.r_[documents, 0].astype(np.int64), np.r_[best, False].astype(np.int64)

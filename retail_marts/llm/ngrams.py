@@ -166,11 +166,11 @@ def perplexity(texts: DataFrame, model: DataFrame, row_col: str, text_col: str =
                                 "cost": -np.log(batch["probability"])})
 
     known = (model.where(is_frequent).select("ngram", "probability")
-             .mapInPandas(hashed, "hash long, cost float").toPandas())
-    hashes = known["hash"].to_numpy(np.int64).view(np.uint64)
+             .mapInPandas(hashed, "hash long, cost float").toArrow())
+    hashes = known["hash"].to_numpy().view(np.uint64)
     order = np.argsort(hashes)
     hashes = np.r_[hashes[order], np.uint64((1 << 64) - 1)]
-    costs = np.r_[known["cost"].to_numpy(np.float32)[order], np.float32(0)]
+    costs = np.r_[known["cost"].to_numpy()[order], np.float32(0)]
     # Where the hashes with each beginning start: hashes are even, so a search from there takes a step or two.
     shift = np.uint64(64 - max(len(hashes).bit_length(), 1))
     starts = np.searchsorted(hashes, np.arange(1 << 64 - int(shift), dtype=np.uint64) << shift).astype(np.int32)

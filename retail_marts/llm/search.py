@@ -61,9 +61,9 @@ def _term_documents(bags: DataFrame, n_terms: int) -> np.ndarray:
         yield pd.DataFrame({"term": np.flatnonzero(total), "documents": total[total > 0]})
 
     found = (bags.select("bag").mapInPandas(count, "term long, documents long")
-             .groupBy("term").agg(F.sum("documents").alias("documents")).toPandas())
+             .groupBy("term").agg(F.sum("documents").alias("documents")).toArrow())
     documents = np.zeros(n_terms, np.int64)
-    documents[found["term"].to_numpy(np.int64)] = found["documents"]
+    documents[found["term"].to_numpy()] = found["documents"].to_numpy()
     return documents
 
 
