@@ -9,7 +9,7 @@ aggregate with one ``count_if`` per check, so each table is scanned once.
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Collection, Iterable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -187,6 +187,27 @@ def run_checks(tables: Mapping[str, DataFrame], row_checks: Sequence[RowCheck] =
     return report.withColumn("status", _status(F.col("failures")))
 
 
+class FailedTests(Exception):
+    """Raised when a test failed that isn't declared as a warning."""
+
+
+def with_warnings(report: DataFrame, warnings: Collection[tuple[str, str, str]]) -> DataFrame:
+    """The report with status ``warn`` instead of ``fail`` for the tests declared as warnings,
+    each given as (table, column, test)."""
+    declared = F.struct("table_name", "column_name", "test_name").isin(
+        [F.struct(*map(F.lit, test)) for test in warnings]) if warnings else F.lit(False)
+    return report.withColumn("status", F.when((F.col("status") == "fail") & declared, F.lit("warn"))
+                             .otherwise(F.col("status")))
+
+
+def raise_on_failed(report: DataFrame) -> None:
+    """Fail the run when any test failed; warnings don't count (collects one row per failed test)."""
+    failed = [f"{r.test_name} of {r.table_name}.{r.column_name}: {r.failures}"
+              for r in report.where(F.col("status") == "fail").collect()]
+    if failed:
+        raise FailedTests("; ".join(sorted(failed)))
+
+
 # ---------------------------------------------------------------- freshness
 
 class StaleSource(Exception):

@@ -9,7 +9,7 @@ that outgrows memory falls back to a shuffle join on its own.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from retail_marts.functions.columns import (
@@ -91,6 +91,9 @@ FCT_ORDERS = Contract(
 #: The four contracted marts by name.
 CONTRACTS = {c.table: c for c in (DIM_CUSTOMERS, DIM_LOYALTY_SEGMENTS, FCT_SALES, FCT_ORDERS)}
 
+#: Business key that all guest checkouts share.
+GUEST_CUSTOMER = "C0000000000"
+
 #: Ticket statuses that mean a ticket is no longer open.
 CLOSED_TICKET_STATUSES = ("closed", "resolved")
 
@@ -137,6 +140,12 @@ def int_order_items(stg_sales: DataFrame, extra: tuple[str, ...] = ()) -> DataFr
     return items.withColumn("line_revenue", line_revenue("unit_price", "quantity"))
 
 
+def order_revenue(products: Column) -> Column:
+    """The revenue of an order's lines, straight from its payload; 0 where nothing has a price and a quantity."""
+    return F.coalesce(F.aggregate(products, F.lit(0.0), lambda total, item: total + F.coalesce(
+        line_revenue(item["price"], item["qty"]), F.lit(0.0))), F.lit(0.0))
+
+
 def int_order_items_from_json(stg_sales_json: DataFrame) -> DataFrame:
     """Same as :func:`int_order_items` when ``ordered_products`` arrives as JSON
     text: fields are parsed as text and cast afterwards; NULL, empty or

@@ -8,9 +8,13 @@ configurable location: a folder holding one Parquet dataset per table
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from retail_marts.functions.timestamps import utc_instant
 from retail_marts.operators.nested import ITEM_SCHEMA
 
 _TS = T.TimestampType()
@@ -78,16 +82,21 @@ class RawTables:
     """The raw retail tables at one location, read lazily on each access.
 
     All source times are UTC; creating one pins the session to the settings
-    the pipelines assume (UTC wall clock, ANSI casts, adaptive execution)."""
+    the pipelines assume (UTC wall clock, ANSI casts, adaptive execution).
+    With ``landed_by``, only rows that had landed by then are seen."""
 
-    def __init__(self, spark: SparkSession, location: str | None):
+    def __init__(self, spark: SparkSession, location: str | None, landed_by: dt.datetime | None = None):
         from retail_marts.session import apply_settings
         apply_settings(spark)
         self.spark = spark
         self.location = location
+        self.landed_by = landed_by
 
     def __call__(self, name: str) -> DataFrame:
-        return source_scan(self.spark, self.location, name)
+        table = source_scan(self.spark, self.location, name)
+        if self.landed_by is None:
+            return table
+        return table.where(F.col("_fivetran_synced") <= utc_instant(self.landed_by))
 
     def path(self, name: str) -> str:
         if self.location is None:
