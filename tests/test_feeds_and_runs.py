@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from retail_marts.functions.timestamps import utc_instant
 from retail_marts.operators.quality import FailedTests, StaleSource, raise_on_failed, with_warnings
-from retail_marts.plans import build, changes, promotions, schedule
+from retail_marts.plans import build, changes, promotions, recommendations, schedule
 from retail_marts.plans.incremental import run_dates
 from retail_marts.plans.staging import stg_sales_orders
 from retail_marts.session import shared_root
@@ -123,3 +123,13 @@ def test_only_tests_that_are_no_warnings_fail_a_run(spark):
     softened = with_warnings(report, [("t", "a", "unique"), ("t", "b", "unique")])
     raise_on_failed(softened)
     assert [r.status for r in softened.orderBy("column_name").collect()] == ["warn", "pass"]
+
+
+def test_recommendations_skip_owned_products_and_break_ties_by_id(spark):
+    orders = {1: ("C1", "ab"), 2: ("C2", "bc"), 3: ("C2", "bd"), 4: ("C3", "a"), 5: (None, "bd"), 6: ("C4", "z")}
+    items = spark.createDataFrame([(o, customer, p) for o, (customer, held) in orders.items() for p in held] * 2,
+                                  "sales_order_id long, customer_id string, product_id string")
+    got = {(r.customer_id, r.rank): (r.product_id, r.score)
+           for r in recommendations.product_recommendations(items).collect()}
+    one, two = 1000000 // 105, 2000000 // 104  # 5 orders hold a or b, 4 hold b or d
+    assert got == {("C1", 1): ("d", two), ("C1", 2): ("c", 1000000 // 104), ("C2", 1): ("a", one), ("C3", 1): ("b", one)}
