@@ -60,6 +60,7 @@ RAW_SCHEMAS: dict[str, T.StructType] = {
         ("id", T.LongType()), ("order_user_id", T.LongType()), ("amount", T.DecimalType(18, 2)),
         ("status", T.StringType()), ("cancel_return_reason", T.StringType()),
         ("created_at", _TS)),
+    "ret_order_costs": _schema(("order_id", T.LongType()), ("cost_of_goods", T.DecimalType(18, 2))),
     "ret_tickets": _schema(
         ("id", T.LongType()), ("ticket_user_id", T.LongType()), ("issue_type", T.StringType()),
         ("status", T.StringType()), ("created_at", _TS)),
