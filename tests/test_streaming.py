@@ -7,6 +7,7 @@ import uuid
 import pytest
 from pyspark.sql import functions as F
 
+from retail_marts.plans import incremental
 from retail_marts.plans.core import FCT_SALES
 from retail_marts.session import shared_root
 from retail_marts.sources.raw import RAW_SCHEMAS, RawTables
@@ -139,3 +140,23 @@ def test_late_drops_match_sql_for_any_batches_and_after_restarts(spark, sf001, l
         _land(spark, sf001, "sales_orders", arriving, months=part)
         found = late_drops.stream_late_orders(spark, arriving, folder, max_files_per_trigger=5)
     assert_matches_sql(found, late_drops.HOURLY_REVENUE_LATE_DROPS_SQL, sf001)
+
+
+def _order(number, placed, synced, price):
+    """A made-up order of one product."""
+    return (number, f"SO-{number}", placed, "C0000000001", None, 1, [("P", "x", price, 1)], None, None, synced, None)
+
+
+def test_daily_revenue_is_refreshed_once_a_run_and_follows_moved_orders(spark, monkeypatch):
+    refreshed, real = [], incremental.DailyRevenueStore.replace
+    monkeypatch.setattr(incremental.DailyRevenueStore, "replace", lambda *args: (refreshed.append(1), real(*args)))
+    landing, folder = _folder(spark, "moved_landing"), _folder(spark, "moved")
+    runs = [[_order(1, "2025-01-01 10:00:00", dt.datetime(2025, 1, 2), 2.0),
+             _order(2, "2025-01-05 10:00:00", dt.datetime(2025, 1, 6), 4.0)],
+            [_order(1, "2025-01-03 10:00:00", dt.datetime(2025, 1, 7), 3.0)]]
+    for rows in runs:
+        for row in rows:
+            spark.createDataFrame([row], RAW_SCHEMAS["sales_orders"]).coalesce(1).write.mode("append").parquet(landing)
+        fact = streamed.stream_sales_into_fact(spark, landing, folder, refresh_daily=True, max_files_per_trigger=1)
+    assert len(refreshed) == 2
+    assert {(r.order_date.day, r.total_revenue) for r in fact.daily.read().collect()} == {(3, 3.0), (5, 4.0)}
