@@ -13,6 +13,8 @@ from retail_marts.plans.sqlref import with_ctes
 NEIGHBOURS, RECOMMENDED = 20, 10
 #: Orders added to the divisor of a similarity, so that a few chance orders don't make two products similar.
 DAMPING = 100
+#: Order lines whose customers are scored in one task. Each can bring :data:`NEIGHBOURS` candidates.
+TASK_LINES = 100_000
 
 
 def similar_products(pairs: DataFrame) -> DataFrame:
@@ -36,13 +38,17 @@ def product_recommendations(items: DataFrame) -> DataFrame:
 
     A product scores the sum of its similarities to the owned products that have it as a neighbour.
     What a customer owns goes through the same sum as the candidates, marked, so that no second join
-    has to take it out again. Equal scores go by product id."""
-    owned = (items.where("customer_id is not null and product_id is not null")
-             .select("customer_id", F.col("product_id").alias("owned")).distinct())
-    candidates = (owned.join(similar_products(products_bought_together(items)), "owned")
-                  .select("customer_id", F.inline("neighbours"), F.lit(False).alias("has")))
-    scores = (candidates.unionByName(owned.select("customer_id", F.col("owned").alias("product"),
-                                                  F.lit(0).cast("bigint").alias("similarity"), F.lit(True).alias("has")))
+    has to take it out again. Equal scores go by product id.
+
+    Customers are dealt out once, to more tasks the more lines there are, and stay there while their
+    candidates are listed and summed up. The neighbours, a few for each product, go to every task."""
+    bought = (items.where("customer_id is not null and product_id is not null")
+              .select("customer_id", F.col("product_id").alias("owned")))
+    owned = bought.distinct().repartition(1 + bought.count() // TASK_LINES, "customer_id")
+    neighbours = F.broadcast(similar_products(products_bought_together(items)))
+    listed = F.transform("neighbours", lambda n: F.struct(n["product"], n["similarity"], F.lit(False).alias("has")))
+    itself = F.struct(F.col("owned").alias("product"), F.lit(0).cast("bigint").alias("similarity"), F.lit(True).alias("has"))
+    scores = (owned.join(neighbours, "owned").select("customer_id", F.inline(F.concat(listed, F.array(itself))))
               .groupBy("customer_id", "product").agg(F.sum("similarity").alias("score"), F.max("has").alias("has"))
               .where("not has"))
     best = Window.partitionBy("customer_id").orderBy(F.desc("score"), "product")

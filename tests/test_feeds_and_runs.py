@@ -125,6 +125,13 @@ def test_only_tests_that_are_no_warnings_fail_a_run(spark):
     assert [r.status for r in softened.orderBy("column_name").collect()] == ["warn", "pass"]
 
 
+def test_customers_are_scored_in_more_tasks_the_more_lines_there_are(spark, monkeypatch):
+    monkeypatch.setattr(recommendations, "TASK_LINES", 10)
+    items = spark.range(400).selectExpr("id div 2 as sales_order_id", "concat('C', id div 4) as customer_id",
+                                        "concat('P', id % 7) as product_id")
+    assert recommendations.product_recommendations(items).rdd.getNumPartitions() == 41
+
+
 def test_recommendations_skip_owned_products_and_break_ties_by_id(spark):
     orders = {1: ("C1", "ab"), 2: ("C2", "bc"), 3: ("C2", "bd"), 4: ("C3", "a"), 5: (None, "bd"), 6: ("C4", "z")}
     items = spark.createDataFrame([(o, customer, p) for o, (customer, held) in orders.items() for p in held] * 2,
