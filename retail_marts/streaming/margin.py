@@ -38,7 +38,7 @@ def stream_order_costs(spark: SparkSession, orders: str, costs: str, folder: str
     matched = order.join(cost, F.expr(
         f"order_id = cost_of and costed >= ordered - interval {MATCH_WITHIN} "
         f"and costed <= ordered + interval {MATCH_WITHIN}"), "left_outer")
-    catch_up(matched.select("order_id", "order_amount", F.col("cost_of").isNotNull().alias("cost_landed"), "cost_of_goods")
+    catch_up(spark, matched.select("order_id", "order_amount", F.col("cost_of").isNotNull().alias("cost_landed"), "cost_of_goods")
              .writeStream.format("parquet").option("path", f"{folder}/matched")
              .option("checkpointLocation", f"{folder}/_checkpoint").outputMode("append"))
     return f"{folder}/matched"

@@ -11,7 +11,7 @@ from retail_marts.plans import incremental
 from retail_marts.plans.core import FCT_SALES
 from retail_marts.session import shared_root
 from retail_marts.sources.raw import RAW_SCHEMAS, RawTables
-from retail_marts.streaming import late_drops, monitors
+from retail_marts.streaming import late_drops, margin, monitors
 from retail_marts.streaming import sales as streamed
 from support import assert_matches_sql, compare_rows, spark_rows
 
@@ -160,3 +160,19 @@ def test_daily_revenue_is_refreshed_once_a_run_and_follows_moved_orders(spark, m
         fact = streamed.stream_sales_into_fact(spark, landing, folder, refresh_daily=True, max_files_per_trigger=1)
     assert len(refreshed) == 2
     assert {(r.order_date.day, r.total_revenue) for r in fact.daily.read().collect()} == {(3, 3.0), (5, 4.0)}
+
+
+def test_state_is_cut_by_cores_not_by_the_usual_partitions(spark):
+    orders, costs, folder = (_folder(spark, name) for name in ("few_orders", "few_costs", "few"))
+    for table, path in (("ret_orders", orders), ("ret_order_costs", costs)):
+        spark.createDataFrame([], RAW_SCHEMAS[table]).write.parquet(path)
+    usual, cores = spark.conf.get("spark.sql.shuffle.partitions"), spark.sparkContext.defaultParallelism
+    many = str(2 * cores + 5)
+    spark.conf.set("spark.sql.shuffle.partitions", many)
+    try:
+        margin.stream_order_costs(spark, orders, costs, folder)
+        assert spark.conf.get("spark.sql.shuffle.partitions") == many
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", usual)
+    state = f"{folder.removeprefix('file:')}/_checkpoint/state/0"
+    assert len([part for part in os.listdir(state) if part.isdigit()]) == 2 * cores
