@@ -147,6 +147,18 @@ def _order(number, placed, synced, price):
     return (number, f"SO-{number}", placed, "C0000000001", None, 1, [("P", "x", price, 1)], None, None, synced, None)
 
 
+def test_a_micro_batch_leaves_stored_lines_alone(spark):
+    fact = streamed.StreamedSalesFact(spark, _folder(spark, "added"))
+    for epoch, price in enumerate((2.0, 3.0)):  # the second sync edits both orders
+        fact.merge_batch(spark.createDataFrame([
+            _order(n, f"2025-0{n}-01 10:00:00", dt.datetime(2025, 3, 1 + epoch), price) for n in (1, 2)],
+            RAW_SCHEMAS["sales_orders"]), epoch)
+        files = set(fact.fact().inputFiles())
+        assert epoch == 0 or before < files
+        before = files
+    assert sorted(r.unit_price for r in fact.fact().collect()) == [3.0, 3.0]
+
+
 def test_daily_revenue_is_refreshed_once_a_run_and_follows_moved_orders(spark, monkeypatch):
     refreshed, real = [], incremental.DailyRevenueStore.replace
     monkeypatch.setattr(incremental.DailyRevenueStore, "replace", lambda *args: (refreshed.append(1), real(*args)))
