@@ -188,3 +188,12 @@ def test_state_is_cut_by_cores_not_by_the_usual_partitions(spark):
         spark.conf.set("spark.sql.shuffle.partitions", usual)
     state = f"{folder.removeprefix('file:')}/_checkpoint/state/0"
     assert len([part for part in os.listdir(state) if part.isdigit()]) == 2 * cores
+
+
+def test_reading_the_fact_takes_as_many_tasks_as_its_lines_need(spark, monkeypatch):
+    monkeypatch.setattr(streamed, "TASK_LINES", 10)
+    fact, tasks = streamed.StreamedSalesFact(spark, _folder(spark, "tasks")), 3 * spark.sparkContext.defaultParallelism
+    fact.merge_batch(spark.createDataFrame([_order(n, "2025-01-01 10:00:00", dt.datetime(2025, 1, 2), 2.0)
+                                            for n in range(10 * tasks)], RAW_SCHEMAS["sales_orders"]), 0)
+    assert fact.fact().rdd.getNumPartitions() == 1 + tasks
+    assert fact.fact().count() == 10 * tasks
