@@ -80,6 +80,15 @@ def test_quarantine_matches_sql(spark, sf001, landing):
     assert spark.read.parquet(bad).count() + spark.read.parquet(good).count() == live
 
 
+def test_partition_folders_add_no_column_to_a_stream(spark, sf001):
+    landing = _folder(spark, "partitioned")
+    orders = RawTables(spark, sf001)("sales_orders")
+    orders.withColumn("quarter", F.quarter("_fivetran_synced")).write.partitionBy("quarter").parquet(landing)
+    bad, good = monitors.stream_order_quarantine(spark, landing, _folder(spark, "partitioned_out"))
+    assert spark.read.parquet(good).columns == RAW_SCHEMAS["sales_orders"].fieldNames()
+    assert_matches_sql(spark.read.parquet(bad), monitors.ORDER_QUARANTINE_SQL, sf001)
+
+
 def test_ticket_counts_match_sql_after_restart(spark, sf001):
     landing = _folder(spark, "tickets")
     folder = _folder(spark, "tickets_out")
