@@ -141,6 +141,26 @@ def test_daily_loads_continue_from_a_full_load(spark, sf001):
     assert compare_rows(spark_rows(store.read()), expected) is None
 
 
+def test_a_full_load_reads_the_orders_once_and_empties_months_without_lines(spark, sf001):
+    raw = RawTables(spark, sf001)("sales_orders")
+    store = PartitionedFactStore(spark, f"{_folder(spark, 'full_again')}/fct_sales")
+    flattened = spark.sparkContext.accumulator(0)
+
+    def counted(rows):
+        for batch in rows:
+            flattened.add(batch.num_rows)
+            yield batch
+    early = raw.where("_fivetran_synced < '2025-01-01'")
+    for orders in (raw, early):
+        before = flattened.value
+        times = orders.select("order_datetime").mapInArrow(counted, "order_datetime string").distinct()
+        inc.full_load(store, orders.join(times, "order_datetime", "left_semi"))
+        # The last landing date is read from the orders as well.
+        assert flattened.value - before <= 2 * orders.count()
+        expected = inc.lines_by_run(orders.where("order_datetime is not null")).drop(inc.RUN)
+        assert compare_rows(spark_rows(store.read()), spark_rows(expected)) is None
+
+
 def test_reconcile_rewrites_only_differing_months(spark, sf001):
     from retail_marts.plans.core import FCT_SALES_SQL, core
     from support import assert_matches_sql
